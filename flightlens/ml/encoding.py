@@ -56,7 +56,11 @@ class _HasCols(Params):
 # --- cyclical time ------------------------------------------------------------------
 
 class CyclicalTimeEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Sine and cosine of a clock minute (2*pi*m/1440); drops the minute column."""
+    """Sine and cosine of a clock minute (2*pi*m/1440); drops the minute column.
+
+    A missing minute maps to the centre of the circle (0, 0), which carries no
+    time-of-day information.
+    """
 
     inputCol = Param(Params._dummy(), "inputCol", "minute of day column",
                      typeConverter=TypeConverters.toString)
@@ -72,8 +76,8 @@ class CyclicalTimeEncoder(Transformer, DefaultParamsReadable, DefaultParamsWrita
     def _transform(self, df: DataFrame) -> DataFrame:
         col, prefix = self.getOrDefault(self.inputCol), self.getOrDefault(self.prefix)
         angle = time_angle(col)
-        return df.withColumns({f"{prefix}_sin": F.sin(angle),
-                               f"{prefix}_cos": F.cos(angle)}).drop(col)
+        return df.withColumns({f"{prefix}_sin": F.coalesce(F.sin(angle), F.lit(0.0)),
+                               f"{prefix}_cos": F.coalesce(F.cos(angle), F.lit(0.0))}).drop(col)
 
 
 # --- smoothed target means --------------------------------------------------------------

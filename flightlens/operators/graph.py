@@ -70,46 +70,61 @@ def _transition(edges: DataFrame, weighted: bool) -> DataFrame:
     return e.join(out, "src").select("src", "dst", (F.col("_m") / F.col("_out")).alias("p"))
 
 
+# Largest rank vector broadcast to the edge partitions; larger graphs join by shuffle.
+MAX_BROADCAST_VERTICES = 2_000_000
+
+
 def airport_pagerank(edges: DataFrame, weighted: bool = False, damping: float = 0.85,
-                     tol: float = 1e-10, max_iter: int = 1000,
+                     tol: float = 1e-8, max_iter: int = 1000,
                      rounds_per_checkpoint: int = 10) -> DataFrame:
     """PageRank with uniform teleport and uniform redistribution of dangling mass.
 
     With both of those uniform, the rank vector is proportional to the solution
     of ``y = 1 + d * P^T y`` over the plain edge transitions (dangling vertices
-    simply pass nothing on). So the iteration needs no per-round dangling total:
-    rounds are chained lazily, the vector is checkpointed to the shared folder
-    every ``rounds_per_checkpoint`` rounds (which also cuts the lineage), and
-    the L1 change between checkpoints relative to ``sum(y)`` decides
-    convergence. The result is ``y / sum(y)``. Fails when ``max_iter`` rounds
-    do not converge.
+    simply pass nothing on). So the iteration needs no per-round dangling total.
+    A vertex without in-edges keeps ``y = 1``, so the iterated table holds only
+    vertices with in-edges and one round is a join of the transitions with it and
+    one aggregate by destination. Rounds are chained lazily; every
+    ``rounds_per_checkpoint`` rounds the vector is checkpointed to the shared
+    folder (cutting the lineage) and the L1 change relative to ``sum(y)``
+    decides convergence. The result is ``y / sum(y)`` over all vertices. Fails
+    when ``max_iter`` rounds do not converge.
+
+    The transitions are hash-partitioned by destination once. When the vertex
+    count is at most ``MAX_BROADCAST_VERTICES`` the rank vector is broadcast, so
+    a round runs as one stage with no shuffle; otherwise it is shuffle-joined.
     """
     edges = edges.cache()
-    trans = _transition(edges, weighted).cache()
+    trans = _transition(edges, weighted)
+    trans = trans.repartition(trans.sparkSession.sparkContext.defaultParallelism, "dst").cache()
     vertices = _ends(edges).select("airport").distinct().cache()
-    y = vertices.select("airport", F.lit(1.0).alias("y")).checkpoint(eager=True)
-    total = None
+    small = vertices.count() <= MAX_BROADCAST_VERTICES
+    y = (trans.select(F.col("dst").alias("airport")).distinct()
+              .select("airport", F.lit(1.0).alias("y")).checkpoint(eager=True))
     done = 0
-    while done < max_iter:
+    while True:
+        if done >= max_iter:
+            raise RuntimeError(f"PageRank did not converge within {max_iter} rounds")
         nxt = y
         for _ in range(min(rounds_per_checkpoint, max_iter - done)):
-            flow = (trans.join(nxt.withColumnRenamed("airport", "src"), "src")
-                         .groupBy(F.col("dst").alias("airport"))
-                         .agg(F.sum(F.col("p") * F.col("y")).alias("_in")))
-            nxt = vertices.join(flow, "airport", "left").select(
-                "airport",
-                (F.lit(1.0) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("y"))
+            src = nxt.select(F.col("airport").alias("src"), F.col("y").alias("_y"))
+            src = F.broadcast(src) if small else src
+            nxt = (trans.join(src, "src", "left")
+                        .groupBy(F.col("dst").alias("airport"))
+                        .agg((F.lit(1.0) + F.lit(damping) * F.sum(
+                            F.col("p") * F.coalesce(F.col("_y"), F.lit(1.0)))).alias("y")))
             done += 1
         nxt = nxt.checkpoint(eager=True)
         stats = (nxt.join(y.withColumnRenamed("y", "_old"), "airport")
                     .agg(F.sum("y").alias("total"),
                          F.sum(F.abs(F.col("y") - F.col("_old"))).alias("change"))
                     .first())
-        y, total = nxt, stats["total"]
-        if total is None or stats["change"] <= tol * total:
+        y = nxt
+        if stats["total"] is None or stats["change"] <= tol * stats["total"]:
             break
-    else:
-        raise RuntimeError(f"PageRank did not converge within {max_iter} rounds")
+    full = vertices.join(y, "airport", "left").select(
+        "airport", F.coalesce(F.col("y"), F.lit(1.0)).alias("y")).checkpoint(eager=True)
+    total = full.agg(F.sum("y")).first()[0] or 1.0
     for cached in (trans, vertices, edges):
         cached.unpersist()
-    return y.select("airport", (F.col("y") / F.lit(total or 1.0)).alias("pagerank"))
+    return full.select("airport", (F.col("y") / F.lit(total)).alias("pagerank"))
