@@ -145,6 +145,11 @@ def selected_duration_model(spark: SparkSession, folder: str) -> PipelineModel:
     return fit_or_load(spark, folder, "duration-selected", select)
 
 
+def request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item of every distinct request: validity, reason and normalized fields."""
+    return validate_requests(FlightTables(spark, folder).requests())
+
+
 def duration_request_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Validate requests, predict delay minutes of valid items and band them."""
     model = selected_duration_model(spark, folder)

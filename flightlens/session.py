@@ -42,22 +42,29 @@ def build_session(master: str | None = None, app_name: str = "flightlens",
     return builder.getOrCreate()
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    sc = spark.sparkContext
+    return (sc.getConf().get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getCheckpointDir())
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate output.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, makes a private folder, registers it as the checkpoint
-    folder and returns it.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). On a
+    local master with neither set, a private folder is made and registered as
+    the checkpoint folder; on a cluster an unset folder is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = _configured_root(spark)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="flightlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

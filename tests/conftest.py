@@ -27,12 +27,10 @@ def spark():
     builder = SparkSession.builder.master("local[8]").config("spark.sql.shuffle.partitions", "8")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    # The shared work folder is unset on a test machine: give the session its own.
+    builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="flightlens-test-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        work = tempfile.mkdtemp(prefix="flightlens-test-")
-        session.conf.set("spark.checkpoint.dir", work)
-        session.sparkContext.setCheckpointDir(work)
     yield session
 
 
