@@ -70,61 +70,88 @@ def _transition(edges: DataFrame, weighted: bool) -> DataFrame:
     return e.join(out, "src").select("src", "dst", (F.col("_m") / F.col("_out")).alias("p"))
 
 
-# Largest rank vector broadcast to the edge partitions; larger graphs join by shuffle.
-MAX_BROADCAST_VERTICES = 2_000_000
+def _two_step_operator(trans: DataFrame, damping: float) -> DataFrame:
+    """Rows ``(src, dst, p)`` of the affine map applying two rounds at once.
+
+    One round is ``y'_v = 1 + d * sum_{u->v} p_uv * y_u``. Two rounds give
+    ``y''_w = c_w + sum_u q_uw * y_u`` with ``q_uw = d^2 * sum_v p_uv * p_vw``
+    (a join of the transitions on the middle vertex, at most one row per
+    vertex pair) and ``c_w = 1 + d * sum_{v->w} p_vw``. The constant is stored
+    as a row with a NULL source, which matches no rank and so counts once.
+    """
+    a = trans.select(F.col("src"), F.col("dst").alias("_mid"), F.col("p").alias("_pa"))
+    b = trans.select(F.col("src").alias("_mid"), F.col("dst"), F.col("p").alias("_pb"))
+    q = (a.join(b, "_mid")
+          .groupBy("src", "dst")
+          .agg((F.lit(damping * damping) * F.sum(F.col("_pa") * F.col("_pb"))).alias("p")))
+    c = (trans.groupBy("dst")
+              .agg((F.lit(1.0) + F.lit(damping) * F.sum("p")).alias("p"))
+              .select(F.lit(None).cast("string").alias("src"), "dst", "p"))
+    return q.unionByName(c)
+
+
+def _pagerank_step(operator: DataFrame, y: DataFrame) -> DataFrame:
+    """``y'' = c + Q y`` over vertices with in-edges; absent sources hold 1.
+
+    The rank vector is joined by a shuffle (never broadcast), so a chain of
+    steps is one plan with one exchange per step and no job per step.
+    """
+    src = y.select(F.col("airport").alias("src"), F.col("y").alias("_y"))
+    return (operator.join(src.hint("shuffle_hash"), "src", "left")
+                    .groupBy(F.col("dst").alias("airport"))
+                    .agg(F.sum(F.col("p") * F.coalesce(F.col("_y"), F.lit(1.0))).alias("y")))
 
 
 def airport_pagerank(edges: DataFrame, weighted: bool = False, damping: float = 0.85,
-                     tol: float = 1e-8, max_iter: int = 1000,
-                     rounds_per_checkpoint: int = 10) -> DataFrame:
+                     tol: float = 1e-4, max_iter: int = 2000,
+                     steps_per_checkpoint: int = 8) -> DataFrame:
     """PageRank with uniform teleport and uniform redistribution of dangling mass.
 
     With both of those uniform, the rank vector is proportional to the solution
     of ``y = 1 + d * P^T y`` over the plain edge transitions (dangling vertices
-    simply pass nothing on). So the iteration needs no per-round dangling total.
-    A vertex without in-edges keeps ``y = 1``, so the iterated table holds only
-    vertices with in-edges and one round is a join of the transitions with it and
-    one aggregate by destination. Rounds are chained lazily; every
-    ``rounds_per_checkpoint`` rounds the vector is checkpointed to the shared
-    folder (cutting the lineage) and the L1 change relative to ``sum(y)``
-    decides convergence. The result is ``y / sum(y)`` over all vertices. Fails
-    when ``max_iter`` rounds do not converge.
-
-    The transitions are hash-partitioned by destination once. When the vertex
-    count is at most ``MAX_BROADCAST_VERTICES`` the rank vector is broadcast, so
-    a round runs as one stage with no shuffle; otherwise it is shuffle-joined.
+    simply pass nothing on), so no round needs a global dangling total. A
+    vertex without in-edges keeps ``y = 1``; the iterated table holds only
+    vertices with in-edges. Each step applies two rounds through the exact
+    two-step operator, which halves the number of shuffles.
+
+    Steps are chained lazily, ``steps_per_checkpoint`` per job. The last step
+    of a chunk is joined with the one before it (the shared sub-plan's exchange
+    is reused) to get the L1 change, and the vector is checkpointed to the
+    shared folder, cutting the lineage. A step contracts by ``d^2`` in L1 and
+    every ``y`` is at least 1, so stopping when ``d^2/(1-d^2) * change <= tol``
+    bounds each vertex's relative error by about ``tol``. The result is
+    ``y / sum(y)`` over all vertices. Fails when ``max_iter`` rounds do not
+    converge.
     """
-    edges = edges.cache()
+    edges = edges.select("ORIGIN", "DEST", "WEIGHT").checkpoint(eager=True)
     trans = _transition(edges, weighted)
-    trans = trans.repartition(trans.sparkSession.sparkContext.defaultParallelism, "dst").cache()
-    vertices = _ends(edges).select("airport").distinct().cache()
-    small = vertices.count() <= MAX_BROADCAST_VERTICES
+    operator = _two_step_operator(trans, damping).checkpoint(eager=True)
+    vertices = _ends(edges).select("airport").distinct()
     y = (trans.select(F.col("dst").alias("airport")).distinct()
               .select("airport", F.lit(1.0).alias("y")).checkpoint(eager=True))
+    contraction = damping * damping
+    bound = contraction / (1.0 - contraction)
     done = 0
     while True:
         if done >= max_iter:
             raise RuntimeError(f"PageRank did not converge within {max_iter} rounds")
-        nxt = y
-        for _ in range(min(rounds_per_checkpoint, max_iter - done)):
-            src = nxt.select(F.col("airport").alias("src"), F.col("y").alias("_y"))
-            src = F.broadcast(src) if small else src
-            nxt = (trans.join(src, "src", "left")
-                        .groupBy(F.col("dst").alias("airport"))
-                        .agg((F.lit(1.0) + F.lit(damping) * F.sum(
-                            F.col("p") * F.coalesce(F.col("_y"), F.lit(1.0)))).alias("y")))
-            done += 1
-        nxt = nxt.checkpoint(eager=True)
-        stats = (nxt.join(y.withColumnRenamed("y", "_old"), "airport")
-                    .agg(F.sum("y").alias("total"),
-                         F.sum(F.abs(F.col("y") - F.col("_old"))).alias("change"))
-                    .first())
-        y = nxt
-        if stats["total"] is None or stats["change"] <= tol * stats["total"]:
+        prev = y
+        for _ in range(steps_per_checkpoint - 1):
+            prev = _pagerank_step(operator, prev)
+        nxt = _pagerank_step(operator, prev)
+        done += 2 * steps_per_checkpoint
+        old = prev.select("airport", F.col("y").alias("_old"))
+        nxt = (nxt.join(old, "airport", "left")
+                  .select("airport", "y",
+                          F.abs(F.col("y") - F.coalesce(F.col("_old"), F.lit(1.0)))
+                          .alias("_change"))
+                  .checkpoint(eager=True))
+        change = nxt.agg(F.sum("_change")).first()[0] or 0.0
+        y = nxt.select("airport", "y")
+        if bound * change <= tol:
             break
-    full = vertices.join(y, "airport", "left").select(
-        "airport", F.coalesce(F.col("y"), F.lit(1.0)).alias("y")).checkpoint(eager=True)
+    full = (vertices.join(y, "airport", "left")
+                    .select("airport", F.coalesce(F.col("y"), F.lit(1.0)).alias("y"))
+                    .checkpoint(eager=True))
     total = full.agg(F.sum("y")).first()[0] or 1.0
-    for cached in (trans, vertices, edges):
-        cached.unpersist()
     return full.select("airport", (F.col("y") / F.lit(total)).alias("pagerank"))
