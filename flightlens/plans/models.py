@@ -159,14 +159,18 @@ def duration_request_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Per request item: validity, reason, rounded delay minutes and severity.
 
-    Pure transformations (no actions), so the same function serves batches and
-    streams.
+    Every item goes through the model in the same row (invalid ones with NULL
+    features) and the outputs of invalid items are masked afterwards. There is
+    no join and no action, so the same function serves batches and streams,
+    and a batch run adds no shuffle beyond the request de-duplication.
     """
     checked = validate_requests(requests)
-    scored = model.transform(scoring_features(checked.where(F.col("valid"))))
-    banded = metrics.with_severity(scored).select("REQUEST_ID", "position", "delay_min", "category")
-    return (checked.select("REQUEST_ID", "position", "valid", "error")
-                   .join(banded, ["REQUEST_ID", "position"], "left"))
+    scored = model.transform(scoring_features(checked))
+    banded = metrics.with_severity(scored)
+    valid = F.col("valid")
+    return banded.select("REQUEST_ID", "position", "valid", "error",
+                         F.when(valid, F.col("delay_min")).alias("delay_min"),
+                         F.when(valid, F.col("category")).alias("category"))
 
 
 # --- classifiers ----------------------------------------------------------------------------------

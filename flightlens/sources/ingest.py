@@ -35,10 +35,10 @@ def prepare_load(landed: DataFrame) -> DataFrame:
     return latest.withColumn(PARTITION_COLUMN, F.month("FL_DATE")).select(*CLEAN_COLUMNS)
 
 
-def ingest_flights(landed: DataFrame, table: str) -> int:
+def ingest_flights(landed: DataFrame, table: str) -> list[int]:
     """Merge landed flight records into the clean table at ``table``.
 
-    Returns the number of month partitions written. The merged months are
+    Returns the months whose partitions were written (at most twelve). The merged months are
     staged in the shared work folder before they replace the stored ones, so the
     job never reads and overwrites the same files in one step.
     """
@@ -46,8 +46,9 @@ def ingest_flights(landed: DataFrame, table: str) -> int:
     load = prepare_load(landed)
     stored = read_stored(spark, table)
     if stored is None:
-        (load.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(table))
-        return spark.read.parquet(table).select(PARTITION_COLUMN).distinct().count()
+        staged = stage_table(load, "flights-load")
+        (staged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(table))
+        return _months(staged)
     # Months holding a newer load or an older version of a loaded leg.
     moved = stored.join(load.select("LEG_ID"), "LEG_ID", "left_semi").select(PARTITION_COLUMN)
     months = load.select(PARTITION_COLUMN).union(moved).distinct()
@@ -56,5 +57,10 @@ def ingest_flights(landed: DataFrame, table: str) -> int:
     (merged.select(*CLEAN_COLUMNS).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(PARTITION_COLUMN).parquet(table))
-    return merged.select(PARTITION_COLUMN).distinct().count()
+    return _months(merged)
+
+
+def _months(df: DataFrame) -> list[int]:
+    return sorted(r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()
+                  if r[0] is not None)
 
