@@ -14,12 +14,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.ml import metrics, training
+from flightlens.ml import explain, metrics, training
 from flightlens.ml.encoding import fit_ordinal_encoder, target_statistics
 from flightlens.operators import features
 from flightlens.operators.requests import scoring_features, validate_requests
 from flightlens.plans.tables import FlightTables
-from flightlens.session import stage_table, work_root
+from flightlens.session import fresh_dir, stage_table, work_root
 
 DURATION_TEST_FRACTION = 0.2
 LATE_TEST_FRACTION = 0.3
@@ -116,6 +116,38 @@ def duration_boosted_fit(spark: SparkSession, folder: str) -> DataFrame:
     return _duration_fit(spark, folder, "boosted")
 
 
+def duration_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """Shapley attributions of every holdout prediction of the boosted regressor.
+
+    Also writes the mean absolute attribution per feature next to the model.
+    """
+    rows = duration_rows(spark, folder)
+    model = fit_or_load(spark, folder, "duration-boosted",
+                        lambda: training.fit_duration_model(_train(rows), "boosted"))
+    return explain_duration_model(spark, folder, model, _test(rows))
+
+
+def explain_duration_model(spark: SparkSession, folder: str, model: PipelineModel,
+                           rows: DataFrame) -> DataFrame:
+    """Explain ``rows`` with a fitted duration pipeline ending in a tree ensemble.
+
+    The encoders run as Spark expressions; the attributions run per Arrow
+    batch over the encoded columns. The result is staged once, then the
+    per-feature summary is written from the staged table.
+    """
+    encoded = PipelineModel(stages=model.stages[:-1]).transform(rows)
+    target = 2 * spark.sparkContext.defaultParallelism
+    if encoded.rdd.getNumPartitions() < target:
+        encoded = encoded.repartition(target)
+    paths = explain.ensemble_paths(spark, model.stages[-1], len(training.DURATION_FEATURES),
+                                   fresh_dir(spark, "tree-nodes"))
+    out = stage_table(explain.explain_rows(encoded, paths, "LEG_ID", training.DURATION_FEATURES),
+                      "duration-explanations")
+    (explain.explanation_summary(out).write.mode("overwrite")
+        .parquet(model_path(spark, folder, "duration-explanation-summary")))
+    return out
+
+
 def duration_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the three regressors, compare holdout MAE and save the best pipeline."""
     rows = duration_rows(spark, folder, require_time=False)
