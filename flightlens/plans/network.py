@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.operators import graph
+from flightlens.operators import features, graph
 from flightlens.plans.tables import FlightTables
 from flightlens.session import fresh_dir
 from flightlens.sources.files import read_edge_list_csv, write_edge_list_csv
@@ -47,6 +47,20 @@ def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.airport_pagerank(_edges(spark, folder), weighted=False)
 
 
+def origin_pagerank_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifier rows with the PageRank of their origin in the unweighted route
+    graph, the graph feature of the late-departure models.
+
+    Rows whose origin is not a vertex (no route with both ends) are dropped, as
+    an inner join does. The rank table has one row per airport; the planner
+    broadcasts it when it is small and shuffles otherwise.
+    """
+    ranks = graph.airport_pagerank(_edges(spark, folder), weighted=False)
+    rows = features.late_training_rows(FlightTables(spark, folder).current())
+    return rows.join(ranks.withColumnRenamed("airport", "ORIGIN"), "ORIGIN", "inner").select(
+        *rows.columns, "pagerank")
+
+
 def airport_pagerank_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank with routes weighted by their flights."""
     return graph.airport_pagerank(_edges(spark, folder), weighted=True)
