@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.columns import clock_minutes
@@ -185,29 +185,64 @@ def train_test_split(legs: DataFrame, test_fraction: float = 0.2, seed: int = 42
     return legs.select("LEG_ID", holdout_flag("LEG_ID", test_fraction, seed).alias("is_test"))
 
 
+def _comparable(field) -> tuple[str, F.Column]:
+    """The stack a column's distinct values are counted in, and its value there.
+
+    Dates and timestamps become their day and microsecond numbers, so every
+    non-text, non-float column counts exactly as a long.
+    """
+    c = F.col(field.name)
+    name = field.dataType.simpleString()
+    if name in ("double", "float"):
+        return "double", c.cast("double")
+    if name == "string":
+        return "string", c
+    if name == "date":
+        return "long", F.unix_date(c).cast("long")
+    if name == "timestamp":
+        return "long", F.unix_micros(c)
+    return "long", c.cast("long")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: type, filled and missing counts, missing share and distinct values.
 
-    NaN counts as missing (the readers turn it into NULL). All counts come from
-    one aggregate; ``unique_total`` sums the distinct counts of all columns.
+    NaN counts as missing (the readers turn it into NULL). Filled counts come
+    from one aggregate. Distinct counts stack the columns of each value type
+    into narrow ``(column, value)`` rows and count distinct pairs with one
+    grouped aggregate per type, which de-duplicates map-side before the
+    shuffle. ``unique_total`` sums the distinct counts of all columns.
     """
-    cols = df.columns
-    aggs = [F.count("*").alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count(F.col(c)).alias(f"_nn{i}"), F.countDistinct(F.col(c)).alias(f"_u{i}")]
-    totals = df.agg(*aggs)
+    fields = df.schema.fields
+    spark = df.sparkSession
+    counts = df.agg(F.count("*").alias("_rows"),
+                    *[F.count(F.col(f.name)).alias(f"_nn{i}") for i, f in enumerate(fields)])
+    stacks: dict[str, list] = {}
+    for i, f in enumerate(fields):
+        kind, value = _comparable(f)
+        stacks.setdefault(kind, []).append(F.struct(F.lit(i).alias("i"), value.alias("v")))
+    uniques = None
+    for items in stacks.values():
+        pairs = (df.select(F.inline(F.array(*items))).where(F.col("v").isNotNull())
+                   .groupBy("i", "v").agg(F.count("*").alias("_n"))
+                   .groupBy("i").agg(F.count("*").alias("unique")))
+        uniques = pairs if uniques is None else uniques.unionByName(pairs)
+    catalog = spark.createDataFrame(
+        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "i int, column string, dtype string")
+    nn = counts.select("_rows", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(f"_nn{i}").alias("non_null"))
+        for i in range(len(fields))])))
     rows = F.col("_rows")
-    items = []
-    for i, f in enumerate(df.schema.fields):
-        nn = F.col(f"_nn{i}")
-        missing = rows - nn
-        items.append(F.struct(
-            F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("dtype"),
-            nn.alias("non_null"), missing.alias("null_count"),
-            (F.rint(F.lit(10000.0) * missing / rows) / F.lit(100.0) + F.lit(0.0)).alias("null_pct"),
-            F.col(f"_u{i}").alias("unique")))
-    unique_total = sum((F.col(f"_u{i}") for i in range(len(cols))), F.lit(0)).cast("bigint")
-    return (totals.select(F.inline(F.array(*items)), unique_total.alias("unique_total")))
+    missing = rows - F.col("non_null")
+    out = (catalog.join(nn, "i").join(uniques, "i", "left")
+                  .select("i", "column", "dtype", "non_null", missing.alias("null_count"),
+                          (F.rint(F.lit(10000.0) * missing / rows) / F.lit(100.0) + F.lit(0.0))
+                          .alias("null_pct"),
+                          F.coalesce(F.col("unique"), F.lit(0)).cast("bigint").alias("unique")))
+    total = F.sum("unique").over(Window.partitionBy()).cast("bigint")
+    return out.select("column", "dtype", "non_null", "null_count", "null_pct", "unique",
+                      total.alias("unique_total"))
 
 
 def compact_types(df: DataFrame) -> DataFrame:
