@@ -39,6 +39,8 @@ def _lookup(mapping: dict, col: str) -> F.Column:
 
 
 def _check_size(n: int, what: str) -> None:
+    """Lookup tables are fetched with a limit of one above the cap, so a table
+    that is too large fails here without reaching the driver whole."""
     if n > MAX_CATEGORIES:
         raise ValueError(f"{what} has {n} categories, more than {MAX_CATEGORIES}")
 
@@ -122,7 +124,7 @@ class TargetEncoder(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWri
     def _fit(self, df: DataFrame) -> TargetEncoderModel:
         label = self.getOrDefault(self.labelCol)
         stats = target_statistics(df, [i for i, _ in self._io()], label)
-        rows = stats.collect()
+        rows = stats.limit(MAX_CATEGORIES + 1).collect()
         _check_size(len(rows), "target encoding")
         tables: dict[str, dict[str, float]] = {i: {} for i, _ in self._io()}
         global_mean = None
@@ -200,7 +202,7 @@ def sorted_vocabulary(df: DataFrame, cols: Sequence[str]) -> list[str]:
     driver.
     """
     codes = (df.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("code"))
-               .where(F.col("code").isNotNull()).distinct().collect())
+               .where(F.col("code").isNotNull()).distinct().limit(MAX_CATEGORIES + 1).collect())
     values = sorted((r["code"] for r in codes), key=lambda s: s.encode("utf-8"))
     _check_size(len(values), "ordinal encoding")
     return values
@@ -288,7 +290,8 @@ def fit_ordered_target_model(df: DataFrame, cols: Sequence[str], label: str,
     stacked = df.select(y.alias("_y"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in cols])))
     rows = (stacked.where(F.col("value").isNotNull()).groupBy("feature", "value")
-                   .agg(F.sum("_y").alias("s"), F.count("*").alias("n")).collect())
+                   .agg(F.sum("_y").alias("s"), F.count("*").alias("n"))
+                   .limit(MAX_CATEGORIES + 1).collect())
     _check_size(len(rows), "ordered target statistics")
     tables: dict[str, dict[str, float]] = {c: {} for c in cols}
     for r in rows:

@@ -25,6 +25,17 @@ CASES = [
     ("state_airport_stats", dashboard_sql.STATE_AIRPORT_STATS_SQL),
     ("state_busiest_routes", dashboard_sql.STATE_BUSIEST_ROUTES_SQL),
     ("state_delay_causes", dashboard_sql.STATE_DELAY_CAUSES_SQL),
+    ("state_departure_time_bins", dashboard_sql.STATE_DEPARTURE_TIME_BINS_SQL),
+    ("classify_airports", dashboard_sql.CLASSIFY_AIRPORTS_SQL),
+    ("airport_leaderboards", dashboard_sql.AIRPORT_LEADERBOARDS_SQL),
+    ("leaderboard_ranges", dashboard_sql.LEADERBOARD_RANGES_SQL),
+    ("route_endpoints", dashboard_sql.ROUTE_ENDPOINTS_SQL),
+    ("top_route_pattern", dashboard_sql.TOP_ROUTE_PATTERN_SQL),
+    ("temporal_deviation", dashboard_sql.TEMPORAL_DEVIATION_SQL),
+    ("dimension_values", dashboard_sql.DIMENSION_VALUES_SQL),
+    ("delay_causes_long", dashboard_sql.DELAY_CAUSES_LONG_SQL),
+    ("airport_monthly_lookup", dashboard_sql.AIRPORT_MONTHLY_LOOKUP_SQL),
+    ("routes_touching_airport", dashboard_sql.ROUTES_TOUCHING_AIRPORT_SQL),
 ]
 
 
