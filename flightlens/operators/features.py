@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.functions.columns import clock_minutes
+from flightlens.functions.columns import clock_minutes, time_angle
 from flightlens.sources.tables import CAUSE_COLUMNS, FLIGHT_COLUMNS
 
 # Ground-movement columns the models never use.
@@ -55,6 +55,13 @@ def with_calendar(df: DataFrame) -> DataFrame:
     }).withColumn("IS_WEEKEND", F.col("FL_DATE_DAY").isin(5, 6))
 
 
+def with_cyclical_time(df: DataFrame, col: str = "CRS_DEP_TIME_MINUTES",
+                       prefix: str = "dep_time") -> DataFrame:
+    """Add ``<prefix>_sin`` and ``<prefix>_cos`` of the clock angle 2*pi*m/1440."""
+    angle = time_angle(col)
+    return df.withColumns({f"{prefix}_sin": F.sin(angle), f"{prefix}_cos": F.cos(angle)})
+
+
 def with_delay_totals(df: DataFrame) -> DataFrame:
     """Total cause minutes (NULL as 0) and arrival plus departure delay."""
     total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in CAUSE_COLUMNS), F.lit(0.0))
@@ -86,6 +93,30 @@ def with_cause_flags(df: DataFrame, threshold: float = LATE_THRESHOLD) -> DataFr
         for c in CAUSE_COLUMNS})
 
 
+def with_route_weight(df: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``WEIGHT`` of the leg's route from an edge list ``(ORIGIN, DEST, WEIGHT)``.
+
+    Inner join: legs whose route is not an edge (a missing end) are dropped.
+    """
+    return df.join(edges.select("ORIGIN", "DEST", "WEIGHT"), ["ORIGIN", "DEST"], "inner")
+
+
+def with_airport_degrees(df: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``ORIGIN_DEGREES`` (distinct destinations out of the origin) and
+    ``DEST_DEGREES`` (distinct origins into the destination) from an edge list.
+
+    Both lookups are aggregates of the edge list, bounded by the airports.
+    """
+    out_deg = edges.groupBy("ORIGIN").agg(F.count("*").alias("ORIGIN_DEGREES"))
+    in_deg = edges.groupBy("DEST").agg(F.count("*").alias("DEST_DEGREES"))
+    return df.join(out_deg, "ORIGIN", "inner").join(in_deg, "DEST", "inner")
+
+
+def with_origin_pagerank(df: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Add the origin's ``pagerank`` from ``(airport, pagerank)``; inner join."""
+    return df.join(ranks.select(F.col("airport").alias("ORIGIN"), "pagerank"), "ORIGIN", "inner")
+
+
 def with_route_network(df: DataFrame) -> DataFrame:
     """Add ``WEIGHT`` (legs on the leg's route), ``ORIGIN_DEGREES`` (distinct
     destinations out of its origin) and ``DEST_DEGREES`` (distinct origins into
@@ -95,11 +126,7 @@ def with_route_network(df: DataFrame) -> DataFrame:
     by the number of routes; the planner broadcasts them back to the legs.
     """
     routes = df.groupBy("ORIGIN", "DEST").agg(F.count("*").alias("WEIGHT"))
-    out_deg = routes.groupBy("ORIGIN").agg(F.count("*").alias("ORIGIN_DEGREES"))
-    in_deg = routes.groupBy("DEST").agg(F.count("*").alias("DEST_DEGREES"))
-    return (df.join(routes, ["ORIGIN", "DEST"], "inner")
-              .join(out_deg, "ORIGIN", "inner")
-              .join(in_deg, "DEST", "inner"))
+    return with_airport_degrees(with_route_weight(df, routes), routes)
 
 
 FEATURE_TABLE_COLUMNS = (

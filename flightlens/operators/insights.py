@@ -163,6 +163,21 @@ def top_route_pattern(endpoints: DataFrame, classes: DataFrame, k: int = 5,
     return summary.withColumn("pattern", pattern)
 
 
+def slice_view(view: DataFrame, **keys) -> DataFrame:
+    """Equality lookup of a view, e.g. ``slice_view(v, state="TX")`` or
+    ``slice_view(v, carrier="Alpha Air", month=7)``.
+
+    Values compare exactly; an unknown value gives no rows. On a view stored
+    partitioned by a key column the filter prunes the other partitions.
+    """
+    out = view
+    for name, value in keys.items():
+        if name not in view.columns:
+            raise ValueError(f"view has no column {name!r}")
+        out = out.where(F.col(name) == F.lit(value))
+    return out
+
+
 def routes_touching(busiest: DataFrame, airport: str, n: int = 150) -> DataFrame:
     """Among the first ``n`` busiest routes, flag those starting or ending at ``airport``."""
     routes = split_route(busiest.where(F.col("rank") <= n))

@@ -8,7 +8,7 @@ from flightlens.operators import features
 from flightlens.plans.tables import FlightTables
 from flightlens.session import fresh_dir, stage_table
 from flightlens.sources.files import read_table_csv, write_table_csv
-from flightlens.sources.ingest import CLEAN_COLUMNS, ingest_flights
+from flightlens.sources.ingest import ingest_flights, read_clean_flights
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,4 +60,4 @@ def flights_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load landed flights into a clean, month-partitioned table and return it."""
     target = fresh_dir(spark, "flights-clean")
     ingest_flights(FlightTables(spark, folder).flights(), target)
-    return spark.read.parquet(target).select(*CLEAN_COLUMNS)
+    return read_clean_flights(spark, target)

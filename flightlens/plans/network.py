@@ -57,8 +57,7 @@ def origin_pagerank_features(spark: SparkSession, folder: str) -> DataFrame:
     """
     ranks = graph.airport_pagerank(_edges(spark, folder), weighted=False)
     rows = features.late_training_rows(FlightTables(spark, folder).current())
-    return rows.join(ranks.withColumnRenamed("airport", "ORIGIN"), "ORIGIN", "inner").select(
-        *rows.columns, "pagerank")
+    return features.with_origin_pagerank(rows, ranks).select(*rows.columns, "pagerank")
 
 
 def airport_pagerank_weighted(spark: SparkSession, folder: str) -> DataFrame:

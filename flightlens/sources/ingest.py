@@ -1,66 +1,85 @@
-"""Clean flights table: one row per leg, the latest landed version, by month.
+"""Clean flights table: one row per leg, the latest landed version.
 
 Landed records repeat (second deliveries) and are revised (a later
 ``LOADED_AT``). :func:`ingest_flights` merges a load into a Parquet table
-partitioned by ``FL_DATE_MONTH``: only the months a load touches are
-rewritten, and within them the latest version of every leg wins. Rerunning a
+partitioned by ``FL_DATE_MONTH`` and, below it, by ``LEG_BUCKET``, a hash of
+``LEG_ID`` into a fixed number of buckets. Only the (month, bucket) partitions
+a load touches are rewritten, so a late revision rewrites a bucket of a month,
+not the month. Within them the latest version of every leg wins. Rerunning a
 load, or loading versions older than those stored, leaves the table unchanged.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from flightlens.operators.legs import current_legs
 from flightlens.session import stage_table
 from flightlens.sources.tables import FLIGHT_NAMES, clean_flights
 
 PARTITION_COLUMN = "FL_DATE_MONTH"
+BUCKET_COLUMN = "LEG_BUCKET"
 CLEAN_COLUMNS = [*FLIGHT_NAMES, PARTITION_COLUMN]
+# Buckets per month. Raise it for very large tables: a revision rewrites
+# 1/DEFAULT_BUCKETS of its month.
+DEFAULT_BUCKETS = 16
 
 
 def read_stored(spark, table: str) -> DataFrame | None:
-    """The stored clean table, or None when nothing has been written yet."""
+    """The stored clean table with its bucket column, or None when nothing has
+    been written yet."""
     try:
-        return spark.read.parquet(table).select(*CLEAN_COLUMNS)
+        return spark.read.parquet(table).select(*CLEAN_COLUMNS, BUCKET_COLUMN)
     except AnalysisException:
         return None
 
 
-def prepare_load(landed: DataFrame) -> DataFrame:
-    """Fixed schema, NaN as NULL, latest version per leg, month column added."""
+def read_clean_flights(spark, table: str) -> DataFrame:
+    """The clean table as users see it: the flights columns and the month."""
+    return spark.read.parquet(table).select(*CLEAN_COLUMNS)
+
+
+def leg_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col("LEG_ID")), F.lit(buckets)).cast("int")
+
+
+def prepare_load(landed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Fixed schema, NaN as NULL, latest version per leg, month and bucket added."""
     latest = current_legs(clean_flights(landed))
-    return latest.withColumn(PARTITION_COLUMN, F.month("FL_DATE")).select(*CLEAN_COLUMNS)
+    return (latest.withColumns({PARTITION_COLUMN: F.month("FL_DATE"),
+                                BUCKET_COLUMN: leg_bucket(buckets)})
+                  .select(*CLEAN_COLUMNS, BUCKET_COLUMN))
 
 
-def ingest_flights(landed: DataFrame, table: str) -> list[int]:
+def ingest_flights(landed: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> list[int]:
     """Merge landed flight records into the clean table at ``table``.
 
-    Returns the months whose partitions were written (at most twelve). The merged months are
-    staged in the shared work folder before they replace the stored ones, so the
-    job never reads and overwrites the same files in one step.
+    Returns the months whose partitions were written (at most twelve). The
+    load is de-duplicated and staged once; the merged partitions are staged in
+    the shared work folder before they replace the stored ones, so the job
+    never reads and overwrites the same files in one step. ``buckets`` must
+    stay the same for the life of a table.
     """
     spark = landed.sparkSession
-    load = prepare_load(landed)
+    load = stage_table(prepare_load(landed, buckets), "flights-load")
     stored = read_stored(spark, table)
+    writer_keys = [PARTITION_COLUMN, BUCKET_COLUMN]
     if stored is None:
-        staged = stage_table(load, "flights-load")
-        (staged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(table))
-        return _months(staged)
-    # Months holding a newer load or an older version of a loaded leg.
-    moved = stored.join(load.select("LEG_ID"), "LEG_ID", "left_semi").select(PARTITION_COLUMN)
-    months = load.select(PARTITION_COLUMN).union(moved).distinct()
-    touched = stored.join(months, PARTITION_COLUMN, "left_semi")
+        load.write.mode("overwrite").partitionBy(*writer_keys).parquet(table)
+        return _months(load)
+    # Partitions holding a loaded leg now, or an older version of one (a leg
+    # whose revision changed its month).
+    moved = stored.join(load.select("LEG_ID"), "LEG_ID", "left_semi").select(*writer_keys)
+    keys = load.select(*writer_keys).union(moved).distinct()
+    touched = stored.join(keys, writer_keys, "left_semi")
     merged = stage_table(current_legs(touched.unionByName(load)), "flights-merge")
-    (merged.select(*CLEAN_COLUMNS).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(PARTITION_COLUMN).parquet(table))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*writer_keys).parquet(table))
     return _months(merged)
 
 
 def _months(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()
                   if r[0] is not None)
-

@@ -74,3 +74,11 @@ def test_carrier_causes_add_up_to_all_carriers(spark, sf001):
     parts = (causes.where(F.col("carrier") != "All Carriers").groupBy("month")
              .agg(F.sum("carrier_delay_total_volume").alias("carrier_delay_total_volume")))
     assert sorted(total.collect()) == sorted(parts.collect())
+
+
+def test_slice_view_is_an_exact_lookup(spark, sf001):
+    from flightlens.operators.insights import slice_view
+    causes = dashboard.delay_causes(spark, sf001)
+    one = slice_view(causes, carrier="All Carriers", month=7).collect()
+    assert len(one) == 1 and one[0]["month"] == 7
+    assert slice_view(causes, carrier="all carriers").count() == 0
