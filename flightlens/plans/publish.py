@@ -58,8 +58,12 @@ def state_views(state_legs: DataFrame, airports: DataFrame,
 
 
 def write_state_view_json(view: DataFrame, path: str) -> None:
-    """Write a state view as JSON Lines, one folder and one file per state."""
-    (json_safe(view).repartition("state").write.mode("overwrite")
+    """Write a state view as JSON Lines, one folder per state.
+
+    The rebalance groups each state's rows into few files; adaptive execution
+    splits a state too large for one task.
+    """
+    (json_safe(view).hint("rebalance", "state").write.mode("overwrite")
         .option("ignoreNullFields", "false").option("encoding", "UTF-8")
         .partitionBy("state").json(path))
 

@@ -63,23 +63,35 @@ def ingest_flights(landed: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS
     stay the same for the life of a table.
     """
     spark = landed.sparkSession
-    load = stage_table(prepare_load(landed, buckets), "flights-load")
     stored = read_stored(spark, table)
     writer_keys = [PARTITION_COLUMN, BUCKET_COLUMN]
     if stored is None:
-        load.write.mode("overwrite").partitionBy(*writer_keys).parquet(table)
-        return _months(load)
+        # Nothing to merge with: the de-duplicated load is the table.
+        (_rebalanced(prepare_load(landed, buckets)).write.mode("overwrite")
+            .partitionBy(*writer_keys).parquet(table))
+        return _months(spark.read.parquet(table))
+    load = stage_table(prepare_load(landed, buckets), "flights-load")
     # Partitions holding a loaded leg now, or an older version of one (a leg
     # whose revision changed its month).
     moved = stored.join(load.select("LEG_ID"), "LEG_ID", "left_semi").select(*writer_keys)
     keys = load.select(*writer_keys).union(moved).distinct()
     touched = stored.join(keys, writer_keys, "left_semi")
     merged = stage_table(current_legs(touched.unionByName(load)), "flights-merge")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_rebalanced(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*writer_keys).parquet(table))
     return _months(merged)
 
 
+def _rebalanced(df: DataFrame) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Adaptive execution sizes the rebalance: small partitions share a task and
+    large ones are split at the advisory partition size, so each output folder
+    gets few files and no task holds an oversized partition.
+    """
+    return df.hint("rebalance", PARTITION_COLUMN, BUCKET_COLUMN)
+
+
 def _months(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()
                   if r[0] is not None)
