@@ -99,7 +99,10 @@ def _manifest(spark: SparkSession, written: list[tuple[str, str, bool]]) -> Data
     for name, path, by_state in written:
         lines = spark.read.text(path)
         if by_state:
-            counts = lines.groupBy("state").agg(F.count("*").alias("rows"))
+            # The folder name keeps the code as written; a discovered partition
+            # column would turn a digit-only code into a number.
+            state = F.regexp_extract(F.col("_metadata.file_path"), "/state=([^/]+)/", 1)
+            counts = lines.groupBy(state.alias("state")).agg(F.count("*").alias("rows"))
         else:
             counts = lines.agg(F.count("*").alias("rows")).select(
                 F.lit(None).cast("string").alias("state"), "rows")
