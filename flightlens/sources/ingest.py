@@ -53,10 +53,12 @@ def prepare_load(landed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame
                   .select(*CLEAN_COLUMNS, BUCKET_COLUMN))
 
 
-def ingest_flights(landed: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> list[int]:
+def ingest_flights(landed: DataFrame, table: str,
+                   buckets: int = DEFAULT_BUCKETS) -> list[tuple[int, int]]:
     """Merge landed flight records into the clean table at ``table``.
 
-    Returns the months whose partitions were written (at most twelve). The
+    Returns the ``(month, bucket)`` partitions written (at most 12 times
+    ``buckets``). The
     load is de-duplicated and staged once; the merged partitions are staged in
     the shared work folder before they replace the stored ones, so the job
     never reads and overwrites the same files in one step. ``buckets`` must
@@ -69,7 +71,7 @@ def ingest_flights(landed: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS
         # Nothing to merge with: the de-duplicated load is the table.
         (_rebalanced(prepare_load(landed, buckets)).write.mode("overwrite")
             .partitionBy(*writer_keys).parquet(table))
-        return _months(spark.read.parquet(table))
+        return _partitions(spark.read.parquet(table))
     load = stage_table(prepare_load(landed, buckets), "flights-load")
     # Partitions holding a loaded leg now, or an older version of one (a leg
     # whose revision changed its month).
@@ -79,7 +81,7 @@ def ingest_flights(landed: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS
     merged = stage_table(current_legs(touched.unionByName(load)), "flights-merge")
     (_rebalanced(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*writer_keys).parquet(table))
-    return _months(merged)
+    return _partitions(merged)
 
 
 def _rebalanced(df: DataFrame) -> DataFrame:
@@ -92,6 +94,15 @@ def _rebalanced(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", PARTITION_COLUMN, BUCKET_COLUMN)
 
 
-def _months(df: DataFrame) -> list[int]:
-    return sorted(r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()
-                  if r[0] is not None)
+def _partitions(df: DataFrame) -> list[tuple[int, int]]:
+    rows = df.select(PARTITION_COLUMN, BUCKET_COLUMN).distinct().collect()
+    return sorted((r[0], r[1]) for r in rows if r[0] is not None)
+
+
+def partition_filter(partitions: list[tuple[int, int]]) -> F.Column:
+    """Predicate selecting exactly the given ``(month, bucket)`` partitions;
+    it prunes the other folders at the scan."""
+    cond = F.lit(False)
+    for month, bucket in partitions:
+        cond = cond | ((F.col(PARTITION_COLUMN) == month) & (F.col(BUCKET_COLUMN) == bucket))
+    return cond

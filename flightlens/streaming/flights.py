@@ -4,15 +4,16 @@ Landed records arrive as Parquet files in a landing folder. Two jobs consume
 them with ``foreachBatch``:
 
 * :func:`start_flights_ingest` upserts each micro-batch into the clean,
-  month-partitioned flights table by ``LEG_ID`` (latest ``LOADED_AT`` wins).
+  clean flights table (partitioned by month and LEG_ID bucket) by ``LEG_ID`` (latest ``LOADED_AT`` wins).
 * :func:`start_carrier_delays` does the same upsert into its own legs table,
-  then refreshes per-(month, carrier) delay sums for the months the batch
-  rewrote, and republishes the carrier ranking from those sums.
+  then refreshes per-(month, leg bucket, carrier) delay sums for the
+  partitions the batch rewrote, and republishes the carrier ranking from
+  those sums.
 
 Both batch functions derive their output from the state of the tables, never
 from deltas applied blindly, so a micro-batch replayed after a failure leaves
 the same tables. A revision that turns a leg cancelled, or changes its delay,
-simply changes the recomputed sums of its month.
+simply changes the recomputed sums of its partition.
 """
 
 from __future__ import annotations
@@ -23,7 +24,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flightlens.functions.columns import round2
 from flightlens.operators.legs import is_active, with_carrier_name
-from flightlens.sources.ingest import PARTITION_COLUMN, ingest_flights
+from flightlens.sources.ingest import (
+    BUCKET_COLUMN,
+    PARTITION_COLUMN,
+    ingest_flights,
+    partition_filter,
+)
 from flightlens.sources.tables import FLIGHTS_SCHEMA
 
 
@@ -65,25 +71,25 @@ def start_flights_ingest(landed: DataFrame, table: str, checkpoint: str,
     return _start(landed.writeStream.foreachBatch(merge), checkpoint, available_now, interval)
 
 
-def carrier_month_sums(legs: DataFrame, months: list[int]) -> DataFrame:
-    """Per month and carrier code over active legs: summed and counted non-null
-    delays and legs. Each listed month also gets a row with a NULL code, so a
-    month left with no active legs still replaces its old sums."""
-    active = legs.where(is_active())
-    sums = (active.groupBy(PARTITION_COLUMN, "OP_CARRIER")
-                  .agg(F.sum("DEP_DELAY").alias("delay_sum"),
-                       F.count("DEP_DELAY").alias("delay_count"),
-                       F.count("*").alias("legs")))
-    spark = legs.sparkSession
-    markers = spark.createDataFrame(
-        [(m, None, None, 0, 0) for m in months],
-        f"{PARTITION_COLUMN} int, OP_CARRIER string, delay_sum double, "
+def carrier_partition_sums(legs: DataFrame, partitions: list[tuple[int, int]]) -> DataFrame:
+    """Per (month, leg bucket) and carrier code over active legs: summed and
+    counted non-null delays and legs. Each listed partition also gets a row
+    with a NULL code, so a partition left with no active legs still replaces
+    its old sums."""
+    keys = [PARTITION_COLUMN, BUCKET_COLUMN]
+    sums = (legs.where(is_active()).groupBy(*keys, "OP_CARRIER")
+                .agg(F.sum("DEP_DELAY").alias("delay_sum"),
+                     F.count("DEP_DELAY").alias("delay_count"),
+                     F.count("*").alias("legs")))
+    markers = legs.sparkSession.createDataFrame(
+        [(m, b, None, None, 0, 0) for m, b in partitions],
+        f"{PARTITION_COLUMN} int, {BUCKET_COLUMN} int, OP_CARRIER string, delay_sum double, "
         "delay_count bigint, legs bigint")
     return sums.unionByName(markers)
 
 
 def carrier_view_from_sums(sums: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Carrier ranking rows ``(carrier, avg_dep_delay)`` from per-month sums.
+    """Carrier ranking rows ``(carrier, avg_dep_delay)`` from per-partition sums.
 
     Sums of whole-minute delays are exact, so the mean equals the one taken
     over the legs directly; a carrier with legs but no delay gets NULL.
@@ -97,15 +103,16 @@ def carrier_view_from_sums(sums: DataFrame, carriers: DataFrame) -> DataFrame:
 
 def refresh_carrier_view(batch: DataFrame, carriers: DataFrame, legs_table: str,
                          sums_table: str, view_path: str) -> None:
-    """Apply one micro-batch: upsert the legs, recompute the sums of the months
-    it rewrote (partition-pruned read) and republish the view."""
+    """Apply one micro-batch: upsert the legs, recompute the sums of the
+    (month, bucket) partitions it rewrote (a partition-pruned read of those
+    folders only) and republish the view from the small sums table."""
     spark = batch.sparkSession
-    months = ingest_flights(batch, legs_table)
-    if months:
-        legs = spark.read.parquet(legs_table).where(F.col(PARTITION_COLUMN).isin(months))
-        (carrier_month_sums(legs, months).write.mode("overwrite")
+    partitions = ingest_flights(batch, legs_table)
+    if partitions:
+        legs = spark.read.parquet(legs_table).where(partition_filter(partitions))
+        (carrier_partition_sums(legs, partitions).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN).parquet(sums_table))
+            .partitionBy(PARTITION_COLUMN, BUCKET_COLUMN).parquet(sums_table))
     view = carrier_view_from_sums(spark.read.parquet(sums_table), carriers)
     view.write.mode("overwrite").parquet(view_path)
 
@@ -116,7 +123,8 @@ def start_carrier_delays(landed: DataFrame, carriers: DataFrame, folder: str, ch
     """Keep the carrier delay ranking at ``<folder>/view`` current as flights land.
 
     ``<folder>/legs`` holds the current legs and ``<folder>/sums`` the
-    per-month sums; both are rebuilt only for the months each batch touches.
+    per-partition sums; both are rebuilt only for the (month, bucket)
+    partitions each batch touches.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         refresh_carrier_view(batch, carriers, f"{folder}/legs", f"{folder}/sums",
