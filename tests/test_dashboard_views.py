@@ -82,3 +82,15 @@ def test_slice_view_is_an_exact_lookup(spark, sf001):
     one = slice_view(causes, carrier="All Carriers", month=7).collect()
     assert len(one) == 1 and one[0]["month"] == 7
     assert slice_view(causes, carrier="all carriers").count() == 0
+
+
+def test_views_do_not_depend_on_input_partitioning(spark, sf001):
+    from flightlens.operators import views
+    from flightlens.plans.tables import FlightTables
+    t = FlightTables(spark, sf001)
+    legs = t.active()
+    shuffled = legs.repartition(13, "FL_DATE")
+    for view in (lambda x: views.airport_stats(x, t.airports()),
+                 lambda x: views.busiest_routes(x),
+                 lambda x: views.departure_time_bins(x)):
+        assert sorted(view(legs).collect()) == sorted(view(shuffled).collect())
