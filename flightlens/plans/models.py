@@ -282,11 +282,27 @@ def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     return feature_importances_of(spark, folder, late_rows(spark, folder))
 
 
+def late_scoring_rows(legs: DataFrame) -> DataFrame:
+    """The classifier inputs of current legs, keyed by LEG_ID."""
+    return legs.select("LEG_ID", "OP_CARRIER", "ORIGIN", "DEST", "CRS_DEP_TIME",
+                       F.month("FL_DATE").alias("FL_DATE_MONTH"),
+                       F.weekday("FL_DATE").alias("FL_DATE_DAY"))
+
+
+def score_late_probability(model_path: str, legs: DataFrame) -> DataFrame:
+    """Load a saved late-departure classifier and score current legs with it."""
+    model = PipelineModel.load(model_path)
+    return training.score_late(model, late_scoring_rows(legs)).select(
+        "LEG_ID", "probability_late", "predicted_late")
+
+
+def score_durations(model_path: str, requests: DataFrame) -> DataFrame:
+    """Load a saved duration pipeline and score raw requests with it."""
+    return score_requests(PipelineModel.load(model_path), requests)
+
+
 def late_probability_scoring(spark: SparkSession, folder: str, kind: str = "forest") -> DataFrame:
     """Score every current leg with a saved late-departure classifier."""
-    model = late_model(spark, folder, kind)
+    late_model(spark, folder, kind)
     legs = FlightTables(spark, folder).current()
-    rows = legs.select("LEG_ID", "OP_CARRIER", "ORIGIN", "DEST", "CRS_DEP_TIME",
-                       F.month("FL_DATE").alias("FL_DATE_MONTH"),
-                       F.weekday("FL_DATE").alias("FL_DATE_DAY"))
-    return training.score_late(model, rows).select("LEG_ID", "probability_late", "predicted_late")
+    return score_late_probability(model_path(spark, folder, f"late-{kind}"), legs)

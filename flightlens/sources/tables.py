@@ -93,7 +93,13 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
 
     Every version of every leg is returned; see
     :func:`flightlens.operators.legs.current_legs` for the latest versions.
+    A fixed schema would silently read an absent column as NULL, so the
+    stored columns (from the file footers) are checked first.
     """
+    stored = set(spark.read.parquet(path).columns)
+    missing = [n for n in FLIGHT_NAMES if n not in stored]
+    if missing:
+        raise ValueError(f"flights at {path} lack columns {missing}")
     return clean_flights(spark.read.schema(FLIGHTS_SCHEMA).parquet(path))
 
 

@@ -120,3 +120,30 @@ def test_approximate_daily_late_flights_within_five_percent(spark, sf001):
         a = approx[r["airport_code"]]
         assert a["late_days"] == r["late_days"]
         assert a["avg_daily_late_flights"] == pytest.approx(r["avg_daily_late_flights"], rel=0.05)
+
+
+def test_model_selection_laws_and_saved_scoring(spark, sf0001):
+    board = {r["model"]: r for r in models.duration_model_selection(spark, sf0001).collect()}
+    assert list(board) == ["linear", "forest", "boosted"]
+    assert sum(r["selected"] for r in board.values()) == 1
+    best = min(board.values(), key=lambda r: r["mae"])
+    assert best["selected"]
+    sizes = {(r["train_rows"], r["test_rows"]) for r in board.values()}
+    assert len(sizes) == 1
+    train_rows, test_rows = sizes.pop()
+    rows = features.duration_training_rows(spark, sf0001).count()
+    assert train_rows + test_rows == rows
+    scored = models.score_durations(models.model_path(spark, sf0001, "duration-selected"),
+                                    models.FlightTables(spark, sf0001).requests())
+    bad = scored.where(F.col("valid") & ((F.col("delay_min") < 0) | F.col("category").isNull()))
+    assert bad.count() == 0
+
+
+def test_flights_reader_refuses_missing_columns(spark, sf0001):
+    import os
+    from flightlens.sources.tables import read_flights
+    path = fresh_dir(spark, "narrow-flights")
+    spark.read.parquet(os.path.join(sf0001, "flights.parquet")).drop("DEP_DELAY") \
+        .write.parquet(path)
+    with pytest.raises(ValueError, match="DEP_DELAY"):
+        read_flights(spark, path)
