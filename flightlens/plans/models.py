@@ -1,8 +1,9 @@
 """Model jobs over one data folder: encodings, fits, comparisons and scoring.
 
-Fitted pipelines are saved under ``<work folder>/models/<data key>/<name>``
-and reused by later jobs of the same data (for example, request scoring loads
-the selected duration pipeline instead of refitting it).
+Fitted pipelines are saved under ``<work folder>/models/<key>/<name>``, the
+key naming the data folder and the Spark application, and reused by later
+jobs of the same application (for example, request scoring loads the selected
+duration pipeline instead of refitting it).
 """
 
 from __future__ import annotations
@@ -28,7 +29,14 @@ LATE_TEST_FRACTION = 0.3
 # --- model store -----------------------------------------------------------------------
 
 def model_path(spark: SparkSession, folder: str, name: str) -> str:
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    """Where the pipeline ``name`` fitted on ``folder`` is saved.
+
+    The key includes the Spark application, so jobs of one application share
+    a fit (request scoring loads the selected regressor) while a new
+    application fits on the data as it is then, never on a stale model.
+    """
+    app = spark.sparkContext.applicationId
+    key = hashlib.sha1(f"{folder.rstrip('/')}|{app}".encode()).hexdigest()[:12]
     return f"{work_root(spark)}/models/{key}/{name}"
 
 
