@@ -9,6 +9,7 @@ the rest of a ``Pipeline``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import keyword_only
@@ -228,8 +229,12 @@ def fit_ordinal_encoder(df: DataFrame, groups: dict[str, Sequence[str]],
 PRIOR_WEIGHT = 1.0
 
 
+# Most rows one hash bucket of a category should hold in a window partition.
+ROWS_PER_BUCKET = 2_000_000
+
+
 def ordered_target_statistics(df: DataFrame, cols: Sequence[str], label: str,
-                              seed: int = 42, buckets: int = 64,
+                              seed: int = 42, buckets: int | None = None,
                               prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
     """Encode ``cols`` by ordered target statistics (Prokhorenkova et al. 2018).
 
@@ -239,8 +244,12 @@ def ordered_target_statistics(df: DataFrame, cols: Sequence[str], label: str,
     ``buckets`` hash ranges: bucket totals are aggregated, their running offsets
     come from a window over the small (category, bucket) table, and the running
     sum inside each bucket is a window partitioned by (category, bucket).
-    Output columns are named ``<col>_TS``.
+    Output columns are named ``<col>_TS``. Without ``buckets``, there are at
+    least 64 and enough that a category holding every row would put about
+    ``ROWS_PER_BUCKET`` rows in a bucket.
     """
+    if buckets is None:
+        buckets = max(64, math.ceil(df.count() / ROWS_PER_BUCKET))
     y = F.col(label).cast("double")
     prior = df.agg(F.avg(y)).first()[0] or 0.0
     order = F.xxhash64(F.col("LEG_ID"), F.lit(seed))
