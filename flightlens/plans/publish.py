@@ -80,7 +80,9 @@ def publish_views(spark: SparkSession, folder: str, out: str,
     written: list[tuple[str, str, bool]] = []
     for name, view in national_views(legs, airports, carriers).items():
         path = f"{out}/{name}"
-        write_view_json(view.coalesce(1), path)
+        # One file per view; repartition (not coalesce) keeps the work that
+        # computes the view parallel and moves only its small result.
+        write_view_json(view.repartition(1), path)
         written.append((name, path, False))
     if not skip_states:
         state_legs = stage_table(with_origin_state(legs, airports), "state-legs")
@@ -89,7 +91,8 @@ def publish_views(spark: SparkSession, folder: str, out: str,
             write_state_view_json(view, path)
             written.append((name, path, True))
         index = state_legs.select("state").distinct().orderBy("state")
-        write_view_json(index.coalesce(1), f"{out}/states/index")
+        write_view_json(index.repartition(1).sortWithinPartitions("state"),
+                        f"{out}/states/index")
     return _manifest(spark, written)
 
 
