@@ -140,3 +140,26 @@ def test_explain_rows_runs_distributed_and_adds_up(spark):
     np.testing.assert_allclose(phi.sort_index() + paths.base_value,
                                preds["prediction"].sort_index(), rtol=1e-9, atol=1e-9)
     assert out.count() == 200 * 3
+
+
+def test_duration_explanations_add_up_on_real_rows_and_write_a_summary(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from flightlens.ml import training
+    from flightlens.plans import models
+    rows = models.duration_rows(spark, sf0001)
+    model = training.fit_duration_model(rows.where(~F.col("is_test")), "boosted", max_iter=5)
+    test = rows.where(F.col("is_test"))
+    out = models.explain_duration_model(spark, sf0001, model, test)
+    sums = {r["LEG_ID"]: r["total"] + r["base"] for r in
+            out.groupBy("LEG_ID").agg(F.sum("phi").alias("total"),
+                                      F.first("base_value").alias("base")).collect()}
+    preds = {r["LEG_ID"]: r["prediction"] for r in
+             model.transform(test).select("LEG_ID", "prediction").collect()}
+    assert set(sums) == set(preds)
+    for leg, value in preds.items():
+        assert sums[leg] == pytest.approx(value, rel=1e-6, abs=1e-9)
+    assert out.select("feature").distinct().count() == len(training.DURATION_FEATURES)
+    summary = spark.read.parquet(
+        models.model_path(spark, sf0001, "duration-explanation-summary")).collect()
+    assert {r["feature"] for r in summary} == set(training.DURATION_FEATURES)
