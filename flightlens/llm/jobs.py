@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import packing, phrase_index, token_counts
+from flightlens.llm import jaccard_join, packing, phrase_index, token_counts
 from flightlens.session import table_path
 
 #: The tokenizer that jobs count and pack tokens with, in the folder that TOKENIZER_DIR names.
@@ -56,3 +56,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's overlap with the benchmark table."""
     return benchmark_overlap(documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.similar_documents(documents(spark, folder))
