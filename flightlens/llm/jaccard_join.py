@@ -1,15 +1,17 @@
 """Self-join of documents whose sets of word sequences are alike: Jaccard of 0.75 or more.
 
-Finding candidates. Two linked sets of sizes a <= b differ in at most (a + b) / 7
+Finding candidates. Of two linked sets, each has a quarter of its elements, among the
+half with the least hashes, in common with the other. A first pass counts shared
+elements and keeps only documents with so many; a passage or line that many texts
+repeat is not enough. Two linked sets of sizes a <= b differ in at most (a + b) / 7
 elements. Sets of like size are cut into the same number of parts by ranges of
 hashes; with more filled parts than differences, one part must be equal in both.
-Documents with an equal part therefore hold every link between them. They form
-candidate groups, by connected components, which hold little else.
+Connected components over equal parts therefore hold every link between them.
 
-Searching. Within a group each set is a T-occurrence query against an inverted index:
-the documents on at least T of its elements' lists. As DivideSkip does, the few
-shortest lists are merged and the long ones probed by binary search for the
-documents that remain. What is linked already is not compared again.
+Searching. Within such a group each set is a T-occurrence query against an inverted
+index: the documents on at least T of its elements' lists. As DivideSkip does, the few
+shortest lists are merged (in one sort, not by a heap) and the long ones probed by
+binary search for the documents that remain. What is linked already is not compared.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ from flightlens.session import stage_table
 BLOCK_ELEMENTS = 2_000_000
 #: Documents of a large group that one round compares with all its blocks.
 LEADERS = 1000
-#: Parts of sets that one task of the candidate search compares.
-PARTS_PER_SHARD = 2_000_000
+#: Values that one task of the candidate search compares.
+VALUES_PER_SHARD = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
@@ -83,36 +85,61 @@ def set_parts(elements: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _emit_parts(shards: int):
-    """The task that sends the parts of a batch's sets to shards, once each, with the links found within the batch."""
+def _packed(nodes: np.ndarray, owner: np.ndarray, values: np.ndarray, shards: int) -> list[tuple]:
+    """One row for each range of hashes: owners, how many values each has there, and 40 bits of the values."""
+    shard = ((values >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    order = np.lexsort((owner, shard))
+    values, owner = values[order], owner[order]
+    edges = np.searchsorted(shard[order], np.arange(shards + 1))
+    rows = []
+    for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+        who, count = np.unique(owner[a:b], return_counts=True)
+        rows.append((k, nodes[who].astype("<i8").tobytes(), count.astype("<u4").tobytes(), values[a:b].astype("<u4").tobytes(),
+                     (values[a:b] >> np.uint64(32)).astype("<u1").tobytes(), b"", b""))
+    return rows
+
+
+PACKED = "shard int, nodes binary, counts binary, low binary, high binary, a binary, b binary"
+
+
+def _packed_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows))
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+                                      names=["shard", "nodes", "counts", "low", "high", "a", "b"])
+
+
+def _runs(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All values of the sets in order, the set of each, and where a new value begins."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    order = np.argsort(values, kind="stable")
+    values = values[order]
+    return values, owner[order], np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]
+
+
+#: Stands for the owner of an element that is known to be shared already.
+NOBODY = -1
+
+
+def _emit_elements(shards: int):
+    """The task that sends the first half of each set to shards, and how many shared elements each still needs.
+
+    An element that several of the task's sets have is shared; it is sent once, for others to see.
+    """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes = batch.column(0).to_numpy()
-            parts = [set_parts(s) if len(s) else s for s in shingle_sets(batch.column(1))]
-            owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-            parts = np.concatenate([*parts, np.zeros(0, np.uint64)])
-            order = np.argsort(parts, kind="stable")
-            parts, owner = parts[order], owner[order]
-            new = np.concatenate([[True], parts[1:] != parts[:-1]])[:len(parts)]
-            first = owner[new]
-            label = forest(first[np.cumsum(new) - 1], owner, len(nodes))
-            joined = np.flatnonzero(label != np.arange(len(nodes)))
-            shard = ((parts[new] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-            by_owner = np.lexsort((label[first], shard))
-            kept, owner, shard = parts[new][by_owner], label[first][by_owner], shard[by_owner]
-            edges = np.searchsorted(shard, np.arange(shards + 1))
-            rows = []
-            for k in range(shards):
-                a, b = edges[k], edges[k + 1]
-                who, count = np.unique(owner[a:b], return_counts=True)
-                low = kept[a:b]
-                rows.append((k, nodes[who].astype("<i8").tobytes(), count.astype("<u4").tobytes(),
-                             low.astype("<u4").tobytes(), (low >> np.uint64(32)).astype("<u1").tobytes(), b"", b""))
-            rows.append((int(nodes[0]) % shards if len(nodes) else 0, b"", b"", b"", b"",
-                         nodes[joined].astype("<i8").tobytes(), nodes[label[joined]].astype("<i8").tobytes()))
-            columns = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                             names=["shard", "nodes", "counts", "low", "high", "a", "b"])
+        for whole in batches:
+            for i, j in text_groups(utf8(whole.column(1))[1]):
+                batch = whole.slice(i, j - i)
+                nodes = np.append(batch.column(0).to_numpy(), NOBODY)
+                sets = list(shingle_sets(batch.column(1)))
+                values, owner, new = _runs([s[:(len(s) + 1) // 2] for s in sets])
+                run = np.cumsum(new) - 1
+                shared = np.bincount(run, minlength=1)[run] > 1
+                need = np.array([max(1, len(s) // 4) for s in sets]) - np.bincount(owner[shared], minlength=len(sets))
+                sent = new | ~shared
+                rows = _packed(nodes, np.where(shared, len(sets), owner)[sent], values[sent], shards)
+                rows.append((i % shards, b"", b"", b"", b"", nodes[:-1].astype("<i8").tobytes(), (-need).astype("<i8").tobytes()))
+                yield _packed_batch(rows)
 
     return emit
 
@@ -121,29 +148,62 @@ def _joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in table.column(name).to_pylist())])
 
 
+def _shard_runs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes of a shard; the owners of its values in order of the values; and where a new value begins."""
+    values = _joined(table, "low", "<u4").astype(np.uint64) | _joined(table, "high", "<u1").astype(np.uint64) << np.uint64(32)
+    nodes, which = np.unique(_joined(table, "nodes", "<i8"), return_inverse=True)
+    owner = np.repeat(which, _joined(table, "counts", "<u4"))
+    order = np.argsort(values, kind="stable")
+    values = values[order]
+    return nodes, owner[order], np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]
+
+
+def _shared_elements(table: pa.Table) -> pa.Table:
+    """How many of each document's elements in a shard others have too."""
+    nodes, owner, new = _shard_runs(table)
+    run = np.cumsum(new) - 1
+    count = np.bincount(owner[np.bincount(run, minlength=1)[run] > 1], minlength=len(nodes))
+    told = (count > 0) & (nodes != NOBODY)
+    return pa.table({"node": pa.array(np.concatenate([_joined(table, "a", "<i8"), nodes[told]]), pa.int64()),
+                     "shared": pa.array(np.concatenate([_joined(table, "b", "<i8"), count[told]]), pa.int64())})
+
+
+def _emit_parts(shards: int):
+    """The task that sends the parts of sets to shards, once each, with the groups found within the batch."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 2000):
+                batch = whole.slice(at, 2000)
+                nodes = batch.column(0).to_numpy()
+                values, owner, new = _runs([set_parts(np.frombuffer(e, np.uint64)) for e in batch.column(1).to_pylist()])
+                first = owner[new]
+                label = forest(first[np.cumsum(new) - 1], owner, len(nodes))
+                joined = np.flatnonzero(label != np.arange(len(nodes)))
+                rows = _packed(nodes, label[first], values[new], shards)
+                rows.append((at % shards, b"", b"", b"", b"", nodes[joined].astype("<i8").tobytes(), nodes[label[joined]].astype("<i8").tobytes()))
+                yield _packed_batch(rows)
+
+    return emit
+
+
 def _equal_parts(table: pa.Table) -> pa.Table:
     """Edges between documents with an equal part, one tree for each of a shard's groups."""
-    a, b = _joined(table, "a", "<i8"), _joined(table, "b", "<i8")
-    parts = _joined(table, "low", "<u4").astype(np.uint64) | _joined(table, "high", "<u1").astype(np.uint64) << np.uint64(32)
-    nodes, owner = np.unique(np.repeat(_joined(table, "nodes", "<i8"), _joined(table, "counts", "<u4")), return_inverse=True)
-    if len(parts):
-        order = np.argsort(parts, kind="stable")
-        parts, owner = parts[order], owner[order]
-        new = np.concatenate([[True], parts[1:] != parts[:-1]])
-        label = forest(owner[new][np.cumsum(new) - 1], owner, len(nodes))
-        joined = np.flatnonzero(label != np.arange(len(nodes)))
-        a, b = np.concatenate([a, nodes[joined]]), np.concatenate([b, nodes[label[joined]]])
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    nodes, owner, new = _shard_runs(table)
+    label = forest(owner[new][np.cumsum(new) - 1], owner, len(nodes))
+    joined = np.flatnonzero(label != np.arange(len(nodes)))
+    return pa.table({"a": pa.array(np.concatenate([_joined(table, "a", "<i8"), nodes[joined]]), pa.int64()),
+                     "b": pa.array(np.concatenate([_joined(table, "b", "<i8"), nodes[label[joined]]]), pa.int64())})
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of candidate group, node and text become group, node, size, digest and elements."""
-    for batch in batches:
-        sets = list(shingle_sets(batch.column(2)))
-        digests = [np.array([s.sum(), scramble(s).sum()], np.uint64).tobytes() for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-             pa.array([s.tobytes() for s in sets], pa.binary())], names=["grp", "node", "size", "digest", "elements"])
+    """Rows of node and text become node, size, digest and elements."""
+    for whole in batches:
+        for i, j in text_groups(utf8(whole.column(1))[1]):
+            sets = list(shingle_sets(whole.column(1).slice(i, j - i)))
+            digests = [np.array([s.sum(), scramble(s).sum()], np.uint64).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [whole.column(0).slice(i, j - i), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "size", "digest", "elements"])
 
 
 def link_sets(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
@@ -211,11 +271,14 @@ def _link_block(table: pa.Table) -> pa.Table:
 def _search(groups: DataFrame) -> DataFrame:
     """Edges of all components within candidate groups of distinct sets.
 
-    Small groups share blocks, and one search settles them. A large group is spread
+    Links lie within a size class or between neighbours, so each set joins its own
+    class of its group and, as the smaller partner, the next. Small groups share blocks, and one search settles them. A large group is spread
     over many blocks. All of them are searched together with the same few leading
     documents, which joins most of the group. Documents outside its largest component
     then lead in turn, until each has been compared with all blocks.
     """
+    own = sum(F.when(F.col("size") >= int(least), 1).otherwise(0) for least in CLASSES)
+    groups = groups.withColumn("grp", F.explode(F.array(*(F.xxhash64("grp", own + k) for k in (0, 1)))))
     total = groups.groupBy("grp").agg(F.sum("size").alias("total"))
     spread = F.ceil(F.col("total") / BLOCK_ELEMENTS).cast("int")
     sized = groups.join(total.withColumn("blocks", spread).drop("total"), "grp")
@@ -262,17 +325,20 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rows = rows.withColumn("node", F.xxhash64("key", "text"))
     texts = rows.select("node", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, -(-size // (8 * PARTS_PER_SHARD)))
-    schema = "shard int, nodes binary, counts binary, low binary, high binary, a binary, b binary"
-    equal = texts.mapInArrow(_emit_parts(shards), schema).groupBy("shard").applyInArrow(_equal_parts, "a long, b long")
-    candidates = components(equal).select("node", F.col("component").alias("grp"))
-    sets = stage_table(texts.join(candidates.hint("shuffle_hash"), "node").select("grp", "node", "text")
-                       .mapInArrow(_sets, "grp long, node long, size long, digest binary, elements binary"), "sets")
-    # Equal sets are one: the first stands for all of them in the search.
-    first = sets.groupBy("grp", "digest").agg(F.min("node").alias("first"))
-    copies = sets.select("grp", "digest", "node").join(first, ["grp", "digest"]).select(F.col("node").alias("a"), F.col("first").alias("b"))
-    distinct = sets.join(first.select(F.col("first").alias("node")), "node", "left_semi").select("grp", "node", "size", "elements")
-    linked = components(_search(distinct).unionByName(copies))
+    shards = max(1, -(-size // (12 * VALUES_PER_SHARD)))
+    shared = texts.mapInArrow(_emit_elements(shards), PACKED).groupBy("shard").applyInArrow(_shared_elements, "node long, shared long")
+    alike = stage_table(shared.groupBy("node").agg(F.sum("shared").alias("more")).filter("more >= 0").select("node"), "alike")
+    sets = stage_table(texts.join(alike.hint("shuffle_hash"), "node", "left_semi")
+                       .mapInArrow(_sets, "node long, size long, digest binary, elements binary").filter("size > 0"), "sets")
+    # Equal sets are one: the first stands for all of them.
+    first = sets.groupBy("digest").agg(F.min("node").alias("first"))
+    copies = sets.select("digest", "node").join(first, "digest").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    distinct = stage_table(sets.join(first.select(F.col("first").alias("node")), "node", "left_semi").select("node", "size", "elements"), "distinct")
+    elements = distinct.agg(F.sum("size")).first()[0] or 0
+    equal = (distinct.select("node", "elements").mapInArrow(_emit_parts(max(1, -(-elements // VALUES_PER_SHARD))), PACKED)
+             .groupBy("shard").applyInArrow(_equal_parts, "a long, b long"))
+    groups = distinct.join(components(equal).select("node", F.col("component").alias("grp")), "node")
+    linked = components(_search(groups).unionByName(copies))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
