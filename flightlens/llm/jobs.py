@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import jaccard_join, packing, phrase_index, token_counts
+from flightlens.llm import fingerprints, jaccard_join, packing, phrase_index, repeats, token_counts, toxicity
 from flightlens.session import table_path
 
 #: The tokenizer that jobs count and pack tokens with, in the folder that TOKENIZER_DIR names.
@@ -61,3 +61,26 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.similar_documents(documents(spark, folder))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """A toxicity score of every document, learned from three quarters of the labelled ones."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = toxicity.train(docs, labels.filter(~held_out))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score."""
+    return toxicity_scores(documents(spark, folder), spark.read.parquet(table_path(folder, "labels")))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines and sentences that earlier ones have."""
+    return repeats.remove_repeats(documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how it withstands a change of half the text."""
+    return fingerprints.compare_edits(documents(spark, folder))
