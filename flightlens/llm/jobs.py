@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import fingerprints, jaccard_join, packing, phrase_index, repeats, token_counts, toxicity
+from flightlens.llm import (
+    fingerprints,
+    jaccard_join,
+    packing,
+    phrase_index,
+    rendering,
+    repeats,
+    secrets,
+    token_counts,
+    toxicity,
+)
 from flightlens.session import table_path
 
 #: The tokenizer that jobs count and pack tokens with, in the folder that TOKENIZER_DIR names.
@@ -84,3 +94,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, and how it withstands a change of half the text."""
     return fingerprints.compare_edits(documents(spark, folder))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every long mixed string in the documents, and whether it is a credential."""
+    return secrets.find_secrets(documents(spark, folder), secrets.train(secrets.example_findings(spark)), path="source")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return rendering.page_text(spark.read.parquet(table_path(folder, "pages")))
