@@ -24,7 +24,8 @@ SHARES, EACH = tuple(range(4, 10)), 12
 #: Least and greatest share of documents with a term of the lexicon. The least bounds
 #: the lexicon: texts with t distinct terms on average have at most t / LEAST such terms.
 LEAST, MOST = 0.001, 0.2
-_SALTS = scramble(np.arange(1, EACH * len(SHARES) + 1))
+_SALTS = scramble(np.arange(1, EACH * len(SHARES) + 1)) | np.uint64(1)
+_REST = np.repeat(64 - np.array(SHARES, np.uint64), EACH)
 
 
 def lexicon(docs: DataFrame, text: str = "text", least: float = LEAST, most: float = MOST) -> np.ndarray:
@@ -53,11 +54,10 @@ def fingerprint(text: str, terms: np.ndarray) -> np.ndarray:
         found = found[terms[np.minimum(np.searchsorted(terms, found), len(terms) - 1)] == found]
     hashes = np.zeros(len(_SALTS), np.uint64)
     if len(found) and len(terms):
-        for k, salt in enumerate(_SALTS):
-            mixed = scramble(found ^ salt)
-            chosen = mixed[mixed >> np.uint64(64 - SHARES[k // EACH]) == 0]
-            if len(chosen):
-                hashes[k] = (scramble(chosen).sum() >> np.uint64(32)) | np.uint64(1)
+        for at in range(0, len(found), 4096):
+            mixed = scramble(found[at:at + 4096, None] ^ _SALTS)
+            hashes += np.where(mixed >> _REST == 0, mixed * _SALTS | np.uint64(1), np.uint64(0)).sum(axis=0, dtype=np.uint64)
+        hashes = np.where(hashes == 0, hashes, scramble(hashes) >> np.uint64(32) | np.uint64(1))
     return hashes.astype(np.uint32)
 
 

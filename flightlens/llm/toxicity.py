@@ -44,15 +44,15 @@ def _rows(column: pa.Array) -> Iterator[np.ndarray]:
 
 def fit(rows: list[np.ndarray], toxic: np.ndarray, rounds: int = 150, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
     """Weights of all features and an intercept, from each text's distinct features and its label."""
-    features = np.concatenate([*rows, np.zeros(0, np.int64)])
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    features = np.concatenate([*rows, np.zeros(0, np.int32)])
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
     y, n = toxic.astype(float), 1 << BITS
     if not 0 < y.sum() < len(y):
         return np.zeros(n), -4.0 if not y.sum() else 4.0
-    ones, all_ = np.bincount(features, y[owner], n), np.bincount(features, minlength=n)
+    ones, all_ = np.bincount(features[toxic[owner] == 1], minlength=n), np.bincount(features, minlength=n)
     ratio = np.log((ones + 1) / (y.sum() + 2)) - np.log((all_ - ones + 1) / (len(y) - y.sum() + 2))
     ratio[all_ < 3] = 0
-    kept = np.abs(ratio[features]) > 0.7
+    kept = (np.abs(ratio) > 0.7)[features]
     features, owner = features[kept], owner[kept]
     weight, bias, scale = np.zeros(n), float(np.log(y.mean() / (1 - y.mean()))), np.full(n, 1e-8)
     scale_bias = 1e-8
@@ -70,7 +70,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
           fitted_rows: int = FITTED_ROWS) -> tuple[np.ndarray, float]:
     """Fits the classifier on about ``fitted_rows`` of the labelled documents; null labels are left out."""
     labels = labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key), F.col(label).cast("int").alias("label"))
-    share = max(1, labels.count() // fitted_rows)
+    share = max(1, -(-labels.count() // fitted_rows))
     chosen = labels.filter(F.pmod(F.xxhash64(key), F.lit(share)) == 0)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +79,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
                                              names=["label", "features"])
 
     rows = docs.select(key, text).join(F.broadcast(chosen), key).select("label", text).mapInArrow(distinct, "label int, features binary").collect()
-    return fit([np.frombuffer(r["features"], "<i4").astype(np.int64) for r in rows], np.array([r["label"] for r in rows]))
+    return fit([np.frombuffer(r["features"], "<i4") for r in rows], np.array([r["label"] for r in rows]))
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], key: str = "doc_id", text: str = "text") -> DataFrame:
