@@ -3,7 +3,7 @@
 Documents are dealt at random into pools, and each pool is packed by best-fit
 decreasing. Dual feasible functions give a lower bound on the sequences a pool
 needs. A pool that meets its bound is certified and gives up only its emptiest
-sequence; one with a gap gives up more. What pools give up is exchanged: it meets
+sequences; one with a gap gives up more. What pools give up is exchanged: it meets
 in fewer, mixed pools and is packed again, until one pool holds the rest.
 """
 
@@ -129,7 +129,7 @@ def _pack_pool(lengths: np.ndarray, before: np.ndarray, offsets: np.ndarray, cap
     gap = len(fill) - sequences_needed(lengths, capacity)
     given = np.zeros(len(fill), bool)
     if not last:
-        given[np.argsort(fill, kind="stable")[:1 + 4 * gap]] = True
+        given[np.argsort(fill, kind="stable")[:max(1 + 4 * gap, len(fill) // EXCHANGE)]] = True
         given &= fill < capacity
     return which if anew else before, places, np.full(len(order), anew), given[which]
 

@@ -62,7 +62,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str | None = None, key:
     ``normalise`` replaces the text by a form that the tokenizer encodes alike.
 
     A null text counts as empty, with 0 bytes and tokens. Rows with equal or null
-    keys each get their own row. An empty table gives no rows. Other columns are
+    keys each get their own row; rows with equal key and text may be encoded once each.
+    An empty table gives no rows. Other columns are
     not read, whatever their names.
     """
     spark = docs.sparkSession
