@@ -29,11 +29,14 @@ DEFAULT_BUCKETS = 16
 
 def read_stored(spark, table: str) -> DataFrame | None:
     """The stored clean table with its bucket column, or None when nothing has
-    been written yet."""
+    been written yet. A table of another layout is an error, not a new table."""
     try:
-        return spark.read.parquet(table).select(*CLEAN_COLUMNS, BUCKET_COLUMN)
-    except AnalysisException:
-        return None
+        stored = spark.read.parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return stored.select(*CLEAN_COLUMNS, BUCKET_COLUMN)
 
 
 def read_clean_flights(spark, table: str) -> DataFrame:
@@ -79,9 +82,17 @@ def ingest_flights(landed: DataFrame, table: str,
     keys = load.select(*writer_keys).union(moved).distinct()
     touched = stored.join(keys, writer_keys, "left_semi")
     merged = stage_table(current_legs(touched.unionByName(load)), "flights-merge")
+    rewritten = _partitions(keys)
     (_rebalanced(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*writer_keys).parquet(table))
-    return _partitions(merged)
+    # A revision can move the last leg of a partition to another month. A merge
+    # writes no file there, so the stored version is replaced by an empty one.
+    written = _partitions(merged)
+    emptied = sorted(set(rewritten) - set(written))
+    for month, bucket in emptied:
+        (merged.drop(*writer_keys).limit(0).write.mode("overwrite")
+            .parquet(f"{table}/{PARTITION_COLUMN}={month}/{BUCKET_COLUMN}={bucket}"))
+    return sorted([*written, *emptied])
 
 
 def _rebalanced(df: DataFrame) -> DataFrame:

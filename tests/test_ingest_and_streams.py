@@ -12,12 +12,14 @@ import os
 import time
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flightlens.operators.legs import active_legs
 from flightlens.operators.views import carrier_delays
 from flightlens.plans import publish
 from flightlens.session import fresh_dir
+from flightlens.sources.files import read_flights_csv
 from flightlens.sources.ingest import CLEAN_COLUMNS, ingest_flights
 from flightlens.sources.tables import FLIGHTS_SCHEMA
 from flightlens.streaming import flights as flight_streams
@@ -50,6 +52,34 @@ def _table(spark, path):
     return {r["LEG_ID"]: r for r in spark.read.parquet(path).select(*CLEAN_COLUMNS).collect()}
 
 
+def test_revision_to_another_month_leaves_no_old_version(spark):
+    path = fresh_dir(spark, "ingest-move-test")
+    ingest_flights(_frame(spark, [_leg(1, 1, month=3), _leg(2, 1, month=6)]), path)
+    written = ingest_flights(_frame(spark, [_leg(1, 2, month=5)]), path)
+    rows = spark.read.parquet(path).select("LEG_ID", "FL_DATE_MONTH").collect()
+    assert sorted(map(tuple, rows)) == [(1, 5), (2, 6)]
+    assert {month for month, _ in written} == {3, 5}
+
+
+def test_ingest_refuses_a_table_of_another_layout(spark):
+    path = fresh_dir(spark, "ingest-layout-test")
+    _frame(spark, [_leg(1, 1)]).write.parquet(path)
+    with pytest.raises(AnalysisException):
+        ingest_flights(_frame(spark, [_leg(2, 1)]), path)
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_csv_columns_are_matched_by_each_files_header(spark):
+    path = fresh_dir(spark, "csv-order-test")
+    options = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    rows = _frame(spark, [_leg(1, 1)])
+    rows.coalesce(1).write.options(**options).csv(path)
+    turned = [*reversed(FLIGHTS_SCHEMA.names)]
+    _frame(spark, [_leg(2, 1)]).select(turned).coalesce(1).write.mode("append").options(**options).csv(path)
+    found = read_flights_csv(spark, path).select("LEG_ID", "ORIGIN", "DEST").collect()
+    assert sorted(map(tuple, found)) == [(1, "JFK", "LAX"), (2, "JFK", "LAX")]
+
+
 def test_ingest_keeps_latest_version_and_is_idempotent(spark):
     path = fresh_dir(spark, "ingest-test")
     for batch in BATCHES:

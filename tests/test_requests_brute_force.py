@@ -14,7 +14,7 @@ import pytest
 from flightlens.plans import models
 
 FIELDS = ["carrier", "day_of_week", "dep_time", "dest", "is_weekend", "month", "origin"]
-INTEGER_TEXT = re.compile(r"^ *[+-]?[0-9]+ *$")
+INTEGER_TEXT = re.compile(r"^ *[+-]?[0-9]+ *\Z")
 
 
 def _integer(v):
