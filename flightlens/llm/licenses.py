@@ -44,11 +44,14 @@ def template_weights(templates=TEMPLATES) -> list[tuple[int, str, str, float, fl
 
 
 def deciding_terms(weights: list[tuple], threshold: float) -> list[str]:
-    """Terms of which any line that reaches ``threshold`` has at least one: without them too little weight is left."""
+    """Terms of which any line that reaches ``threshold`` has at least one: without them too little weight is left.
+
+    Of terms with equal weight, long ones come first: ordinary text has them less often.
+    """
     chosen: set[str] = set()
     for number in {row[0] for row in weights}:
         left = 1.0
-        for _, _, term, weight, _ in sorted((r for r in weights if r[0] == number), key=lambda r: -r[3]):
+        for _, _, term, weight, _ in sorted((r for r in weights if r[0] == number), key=lambda r: (-round(r[3], 9), -len(r[2]))):
             if left < threshold ** 2 - 1e-9:
                 break
             chosen.add(term)
