@@ -27,6 +27,8 @@ TEMPLATES = (
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."),
 )
+#: Words that ordinary text is full of.
+COMMON = frozenset("a an and any are by charge following for form free in is it may not of or that the this to under use with work you".split())
 TERM = "[a-z0-9.]*[a-z0-9]"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 
@@ -46,12 +48,12 @@ def template_weights(templates=TEMPLATES) -> list[tuple[int, str, str, float, fl
 def deciding_terms(weights: list[tuple], threshold: float) -> list[str]:
     """Terms of which any line that reaches ``threshold`` has at least one: without them too little weight is left.
 
-    Of terms with equal weight, long ones come first: ordinary text has them less often.
+    Common words come last, and of terms with equal weight long ones first.
     """
     chosen: set[str] = set()
     for number in {row[0] for row in weights}:
         left = 1.0
-        for _, _, term, weight, _ in sorted((r for r in weights if r[0] == number), key=lambda r: (-round(r[3], 9), -len(r[2]))):
+        for _, _, term, weight, _ in sorted((r for r in weights if r[0] == number), key=lambda r: (r[2] in COMMON, -round(r[3], 9), -len(r[2]))):
             if left < threshold ** 2 - 1e-9:
                 break
             chosen.add(term)
