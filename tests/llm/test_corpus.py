@@ -162,6 +162,24 @@ def test_repeats_keep_the_first_occurrence(spark, odd):
     assert repeats.remove_repeats(odd).count() == len(ODD)
 
 
+def test_repeats_of_short_sentences_go_with_their_passage(spark):
+    short = "Stop! Go on. Who is it? Nobody. A long sentence stands among these short ones. Yes. No."
+    chinese = "这一行文字在许多文件中重复出现，所以只应当保留第一次出现的那一行。"
+    docs = spark.createDataFrame([(1, f"First.\n{short}\n{chinese}\nEnd of one."), (2, f"Second.\n{short}\nNew.\n{chinese}\nYes.")], "doc_id long, text string")
+    rows = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+    assert rows[1].removed == [] and rows[2].kept == "Second.\nNew.\nYes."
+    assert [tuple(s) for s in rows[2].removed] == [(8, 9 + len(short)), (14 + len(short), 15 + len(short) + len(chinese))]
+
+
+def test_each_removed_sentence_has_an_equal_one_that_stays(spark):
+    chance = random.Random(8)
+    rows = [(i, " ".join(chance.choice(["A b.", "C.", "D e f!", "One sentence that is long enough."]) for _ in range(chance.randint(1, 12)))) for i in range(60)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sentences = lambda texts: {s.strip() for t in texts for s in re.findall(r"[^.!]+[.!]", t)}
+    assert sentences(r.kept for r in found) == sentences(t for _, t in rows)
+    assert sum(len(r.kept) for r in found) < sum(len(t) for _, t in rows) / 2
+
+
 def test_secrets_are_told_from_other_strings_and_redacted(spark):
     token = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432"
     docs = spark.createDataFrame([(1, f'token = "{token}" end'), (2, "version example-data-file-12 here"), (3, None)], "doc_id long, text string")
