@@ -23,10 +23,12 @@ HIDDEN = frozenset("head script style title noscript iframe template datalist ob
 BLOCKS = frozenset("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tr ul""".split())
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
+#: Elements that can stand in a head; text and any other element end it.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: What a start tag closes if it is open, up to the elements that stop the search.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
           "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
-          "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "body": ({"head"}, set())}
+          "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"})}
 STOPS = {"button", "td", "th", "table", "div", "section", "article", "li", "body"}
 UNSEEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -55,6 +57,8 @@ def parse(page: str) -> Node:
         name = (match[2] or "").lower()
         if not name:
             if not match[0].startswith(("<!", "<?")):
+                if path[-1].name == "head" and match[0].strip():
+                    path.pop()
                 path[-1].children.append(html.unescape(match[0]))
             continue
         if match[1]:
@@ -63,6 +67,8 @@ def parse(page: str) -> Node:
                     del path[i:]
                     break
             continue
+        if path[-1].name == "head" and name not in HEAD:
+            path.pop()
         closed, stops = CLOSES.get(name, ({"p"}, STOPS) if name in BLOCKS else (set(), set()))
         for i in range(len(path) - 1, 0, -1):
             if path[i].name in stops:

@@ -202,3 +202,10 @@ def test_pages_render_as_seen():
     page = ("<head><title>t</title><body><h1>A</h1><p>one<p>two <b>bold</b><ul><li>x<li>y<ol><li>z</ol></ul><table><tr><th>name<th>n"
             "<tr><td>long name<td>1</table><div style='display:none'>no</div>end&amp;<p>a<br>b")
     assert rendering.render(rendering.parse(page)) == "A\n\none\n\ntwo bold\n\n- x\n- y\n\n1. z\n\nname       n\nlong name  1\n\nend&\n\na\nb"
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<head><title>T</title><p>Hello", "Hello"), ("<html><head>\n<meta charset=utf-8><style>a{}</style>\nHello <b>you</b>", "Hello you"),
+    ("<head><title>T</title></head><body>Hello", "Hello"), ("<head><title>T</title><body>Hello", "Hello")])
+def test_pages_may_leave_the_head_open(page, text):
+    assert rendering.render(rendering.parse(page)) == text
