@@ -26,9 +26,10 @@ SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".sp
 #: Elements that can stand in a head; text and any other element end it.
 HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: What a start tag closes if it is open, up to the elements that stop the search.
-CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
-          "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
-          "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"})}
+CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"})}
+#: Parts of a table, each with the parts that stay open around it when it starts.
+SECTIONS = frozenset(("thead", "tbody", "tfoot"))
+PARTS = {"td": SECTIONS | {"tr"}, "th": SECTIONS | {"tr"}, "tr": SECTIONS, **dict.fromkeys((*SECTIONS, "caption", "colgroup"), frozenset())}
 STOPS = {"button", "td", "th", "table", "div", "section", "article", "li", "body"}
 UNSEEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -62,13 +63,27 @@ def parse(page: str) -> Node:
                 path[-1].children.append(html.unescape(match[0]))
             continue
         if match[1]:
+            # An end tag within a cell does not close what is around the table.
+            stops = () if name == "table" else ("table",) if name in PARTS else ("table", "td", "th", "caption")
             for i in range(len(path) - 1, 0, -1):
                 if path[i].name == name:
                     del path[i:]
                     break
+                if path[i].name in stops:
+                    break
             continue
         if path[-1].name == "head" and name not in HEAD:
             path.pop()
+        table = next((i for i in range(len(path) - 1, 0, -1) if path[i].name == "table"), 0) if name in PARTS else 0
+        if table:
+            end = table + 1
+            while end < len(path) and path[end].name in PARTS[name]:
+                end += 1
+            del path[end:]
+            if name in ("td", "th") and path[-1].name != "tr":
+                row = Node("tr")
+                path[-1].children.append(row)
+                path.append(row)
         closed, stops = CLOSES.get(name, ({"p"}, STOPS) if name in BLOCKS else (set(), set()))
         for i in range(len(path) - 1, 0, -1):
             if path[i].name in stops:
@@ -88,16 +103,26 @@ def parse(page: str) -> Node:
     return root
 
 
-def _table(node: Node) -> str:
-    rows, waiting = [], [node]
+def _table(node: Node) -> list[str]:
+    """Text outside the cells, which browsers show above a table, then its captions and its rows."""
+    rows, captions, loose, waiting = [], Node("#"), Node("#"), list(reversed(node.children))
     while waiting:
         item = waiting.pop()
-        if item.name == "tr" and item.seen:
-            rows.append([render(c).replace("\n", " ") for c in item.children if isinstance(c, Node) and c.name in ("td", "th") and c.seen])
-        elif item.seen:
-            waiting += [c for c in reversed(item.children) if isinstance(c, Node)]
+        if isinstance(item, str):
+            loose.children += [item] if item.strip() else []
+        elif item.name == "caption":
+            captions.children += [BLOCK, item, BLOCK]
+        elif item.name == "tr" and item.seen:
+            is_cell = [isinstance(c, Node) and c.name in ("td", "th") for c in item.children]
+            rows.append([render(c).replace("\n", " ") for c, cell in zip(item.children, is_cell) if cell and c.seen])
+            waiting += [c for c, cell in zip(item.children, is_cell) if not cell][::-1]
+        elif item.name in SECTIONS and item.seen:
+            waiting += reversed(item.children)
+        elif item.name not in PARTS:
+            loose.children.append(item)
     width = [max((len(r[i]) for r in rows if i < len(r)), default=0) for i in range(max(map(len, rows), default=0))]
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(r, width)).rstrip() for r in rows)
+    lines = ("  ".join(c.ljust(w) for c, w in zip(r, width)).rstrip() for r in rows if r)
+    return [render(loose), PARAGRAPH, render(captions), BLOCK, "\n".join(lines)]
 
 
 def render(root: Node) -> str:
@@ -114,8 +139,7 @@ def render(root: Node) -> str:
         elif item.name == "br":
             out.append("\n")
         elif item.name == "table":
-            loose = [c for c in item.children if isinstance(c, str) and c.strip()]
-            out += [PARAGRAPH, *loose, _table(item), PARAGRAPH]
+            out += [PARAGRAPH, *_table(item), PARAGRAPH]
         else:
             edge = PARAGRAPH if item.name in SPACED else BLOCK if item.name in BLOCKS else ""
             children = [(c, plain or item.name == "pre") for c in item.children]

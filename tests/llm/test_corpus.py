@@ -209,3 +209,11 @@ def test_pages_render_as_seen():
     ("<head><title>T</title></head><body>Hello", "Hello"), ("<head><title>T</title><body>Hello", "Hello")])
 def test_pages_may_leave_the_head_open(page, text):
     assert rendering.render(rendering.parse(page)) == text
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<table><caption>Prices<tr><td>x<td>1</table>", "Prices\nx  1"), ("<table><td>x</table>", "x"), ("<table><tr><form><td>x</form><td>y</table>z", "x  y\n\nz"),
+    ("<table><tr>loose<td>x</table>", "loose\n\nx"), ("<table><tbody><p>above</p><tr><td>x<tfoot><tr><td>sum</table>", "above\n\nx\nsum"),
+    ("<form><table><tr><td>a</form><td>b<tr><td><table><td>in</table><td>c</table>", "a   b\nin  c"), ("<table><tr hidden>no<td>no</table>", "")])
+def test_tables_keep_all_visible_text(page, text):
+    assert rendering.render(rendering.parse(page)) == text
