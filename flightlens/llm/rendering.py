@@ -31,7 +31,8 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
 SECTIONS = frozenset(("thead", "tbody", "tfoot"))
 PARTS = {"td": SECTIONS | {"tr"}, "th": SECTIONS | {"tr"}, "tr": SECTIONS, **dict.fromkeys((*SECTIONS, "caption", "colgroup"), frozenset())}
 STOPS = {"button", "td", "th", "table", "div", "section", "article", "li", "body"}
-UNSEEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*[\"']?true", re.I)
+#: An attribute's name, and its value in double, single or no quotes.
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
 
 
 #: Marks, of the private-use characters, where a block and a paragraph begin or end.
@@ -48,6 +49,21 @@ class Node:
         self.name, self.seen, self.children = name, seen, []
 
 
+def shown(attributes: str) -> bool:
+    """Whether browsers show an element with these attributes: a ``display`` style overrides ``hidden``."""
+    low = attributes.lower()
+    if "hidden" not in low and "style" not in low:
+        return True
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(low):
+        values.setdefault(name, html.unescape("".join(value)))
+    style = {"display": "none"} if "hidden" in values else {}
+    for declared in re.sub(r"/\*.*?\*/", "", values.get("style", ""), flags=re.S).split(";"):
+        name, _, value = declared.partition(":")
+        style[name.strip()] = value.replace("!important", "").strip()
+    return style.get("display") != "none" and style.get("visibility") not in ("hidden", "collapse")
+
+
 def parse(page: str) -> Node:
     """The tree of a page."""
     root = Node("#")
@@ -92,7 +108,7 @@ def parse(page: str) -> Node:
                 del path[i:]
                 if name in ("li", "p") or name not in CLOSES:
                     break
-        node = Node(name, name not in HIDDEN and not UNSEEN.search(match[3]))
+        node = Node(name, name not in HIDDEN and shown(match[3]))
         path[-1].children.append(node)
         if name in RAW:
             end = re.compile(f"</{name}\\s*>", re.I).search(page, at)

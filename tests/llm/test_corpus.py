@@ -217,3 +217,10 @@ def test_pages_may_leave_the_head_open(page, text):
     ("<form><table><tr><td>a</form><td>b<tr><td><table><td>in</table><td>c</table>", "a   b\nin  c"), ("<table><tr hidden>no<td>no</table>", "")])
 def test_tables_keep_all_visible_text(page, text):
     assert rendering.render(rendering.parse(page)) == text
+
+
+@pytest.mark.parametrize("attributes, seen", [
+    ('title="A hidden gem"', True), ("aria-hidden=true", True), ("data-x='display:none'", True), ("class=hidden", True), ('style="color:red"', True),
+    ("hidden", False), ("class=a HIDDEN=''", False), ("style='color:red; Display : none'", False), ("style=visibility:hidden", False)])
+def test_only_hidden_and_style_hide_an_element(attributes, seen):
+    assert rendering.render(rendering.parse(f"<p {attributes}>text</p>")) == ("text" if seen else "")
