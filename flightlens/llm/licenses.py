@@ -1,17 +1,22 @@
 """Licences of files, from notices in their text or from the nearest directory with a licence file.
 
-Lines and licence templates are sparse TF-IDF vectors. A line matches a template when
-their cosine reaches a threshold. A line without any of a template's weightiest terms
-cannot reach it, so a pattern of those terms picks the lines to compare. All steps are
-DataFrame operations.
+Texts and templates are sparse TF-IDF vectors, which match when their cosine reaches a
+threshold. Whole licence files and comments at the head of files are compared with full
+licence texts; lines, and runs of as many words as a notice has, with short notices. A run
+without any of a notice's weightiest terms cannot match it, so those terms pick the runs
+to compare. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
+from functools import reduce
+from operator import or_
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Notices that licences ask to be put in files, and common short forms.
@@ -20,17 +25,34 @@ TEMPLATES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License."),
+    *((f"{name}-{version}", f"you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by the "
+       f"Free Software Foundation; either version {version.removesuffix('.0')} of the License, or (at your option) any later version.")
+      for name, kind, version in (("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3.0"), ("AGPL", "Affero ", "3.0"))),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."),
+    ("MIT", "MIT License"),
 )
+#: Notices with fewer words are titles: they match whole lines only, as running text mentions them too.
+LEAST_RUN = 4
 #: Words that ordinary text is full of.
-COMMON = frozenset("a an and any are by charge following for form free in is it may not of or that the this to under use with work you".split())
+COMMON = frozenset("a an and any are as at by can charge either following for form free in is it later may not of option or that the this to under use with work you".split())
 TERM = "[a-z0-9.]*[a-z0-9]"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
+#: A comment that a file begins with.
+HEADER = r"^\s*+(?:(?:#|//|--|;|%)[^\n]*+\s*+(?:[#/;%-][^\n]*+\s*+){0,1000}+|/\*(?s:.*?)\*/|<!--(?s:.*?)-->|\"\"\"(?s:.*?)\"\"\")"
+WEIGHTS = "array<struct<template:int,licence:string,term:string,weight:double,idf:double>>"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Licences and their full texts."""
+    texts = {p.stem: p.read_text() for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+    # The Affero licence differs from the general one in little but its name.
+    texts["AGPL-3.0"] = re.sub(r"(?i)gnu general", "GNU Affero General", texts["GPL-3.0"])
+    return list(texts.items())
 
 
 def template_weights(templates=TEMPLATES) -> list[tuple[int, str, str, float, float]]:
@@ -61,33 +83,85 @@ def deciding_terms(weights: list[tuple], threshold: float) -> list[str]:
     return sorted(chosen)
 
 
-def detect_notices(files: DataFrame, path: str = "path", text: str = "text", threshold: float = 0.8, templates=TEMPLATES) -> DataFrame:
-    """The best match of each file with a licence notice: path, ``licence`` and ``cosine``.
+def least_terms(own: list[tuple], threshold: float) -> int:
+    """How many of one template's terms any text that reaches ``threshold`` has at least."""
+    need, left = 0, threshold ** 2 - 1e-9
+    for weight in sorted((row[3] for row in own), reverse=True):
+        if left <= 0:
+            break
+        need, left = need + 1, left - weight ** 2
+    return need
+
+
+def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows made from the templates: few enough to send to every task."""
+    names = re.findall(r"[<,](\w+):", schema)
+    return F.broadcast(spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps([dict(zip(names, row)) for row in rows])), schema))))
+
+
+def compare(pieces: DataFrame, weights: list[tuple], threshold: float) -> DataFrame:
+    """Matches of pieces (``path``, ``id`` and their ``terms``) with templates: path, ``licence`` and ``cosine``.
 
-    Terms that no template has weigh as much as the rarest that one has. Ties go to the
-    first licence by name. Null and empty texts match nothing.
+    Terms that no template has weigh as much as the rarest that one has.
     """
-    spark: SparkSession = files.sparkSession
-    weights = template_weights(templates)
-    rarest = max(w[4] for w in weights)
-    # One row for each term of the fixed templates: small enough to send to every task.
-    names = ("template", "licence", "term", "weight", "idf")
-    rows = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, row))) for row in weights))
-    table = F.broadcast(spark.range(1).select(F.inline(rows)))
+    table = _table(pieces.sparkSession, weights, WEIGHTS)
     idf = F.broadcast(table.select("term", "idf").distinct())
-    some = "|".join(re.escape(t) for t in deciding_terms(weights, threshold))
-    lines = (files.select(F.col(path).alias("path"), F.explode(F.filter(F.split(text, "\n"), lambda s: F.lower(s).rlike(f"(^|[^a-z0-9])({some})($|[^a-z0-9])"))).alias("line"))
-             .distinct()
-             .withColumn("id", F.xxhash64("path", "line")))
-    terms = (lines.select("path", "id", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(f"({TERM})"))).alias("term"))
-             .groupBy("path", "id", "term").agg(F.count("*").alias("n")))
-    terms = terms.join(idf, "term", "left").withColumn("w", F.col("n") * F.coalesce("idf", F.lit(rarest)))
+    terms = pieces.select("path", "id", F.explode("terms").alias("term")).groupBy("path", "id", "term").agg(F.count("*").alias("n"))
+    terms = terms.join(idf, "term", "left").withColumn("w", F.col("n") * F.coalesce("idf", F.lit(max(w[4] for w in weights))))
     norms = terms.groupBy("path", "id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     dots = terms.join(table.select("template", "licence", "term", "weight"), "term").groupBy("path", "id", "template", "licence").agg(
         F.sum(F.col("w") * F.col("weight")).alias("dot"))
-    found = dots.join(norms, ["path", "id"]).withColumn("cosine", F.col("dot") / F.col("norm")).filter(F.col("cosine") >= threshold)
-    best = F.min_by("licence", F.struct(-F.round("cosine", 9), "licence"))
-    return found.groupBy("path").agg(best.alias("licence"), F.max("cosine").alias("cosine")).withColumnRenamed("path", path)
+    return (dots.join(norms, ["path", "id"]).withColumn("cosine", F.col("dot") / F.col("norm")).filter(F.col("cosine") >= threshold)
+            .select("path", "licence", "cosine"))
+
+
+def _terms(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(f"({TERM})"))
+
+
+def word_runs(files: DataFrame, weights: list[tuple], templates, threshold: float) -> DataFrame:
+    """Runs of words that may match a notice: as long as it, and with one of its deciding terms in the same place."""
+    places = []
+    for number, (_, text) in enumerate(templates):
+        words = re.findall(TERM, text.lower())
+        own = [w for w in weights if w[0] == number]
+        need = least_terms(own, threshold)
+        if len(words) >= LEAST_RUN:
+            places += [(t, at, len(words), need, sorted(set(words))) for t in deciding_terms(own, threshold) for at, w in enumerate(words) if w == t]
+    longest = max((p[2] for p in places), default=1)
+    table = _table(files.sparkSession, places, "array<struct<term:string,at:int,size:int,need:int,words:array<string>>>")
+    some = sorted({p[0] for p in places})
+    hits = F.filter(F.transform("terms", lambda t, i: F.when(t.isin(some), i)), lambda i: i.isNotNull())
+    first = lambda i: F.greatest(i - longest, F.lit(0))
+    near = F.transform(hits, lambda i: F.struct((i - first(i)).alias("place"), F.slice("terms", first(i) + 1, F.lit(2 * longest)).alias("around")))
+    found = files.select("path", _terms("text").alias("terms")).select("path", F.explode(near).alias("near")).select("path", "near.*")
+    runs = found.withColumn("term", F.element_at("around", F.col("place") + 1)).join(table, "term").select(
+        "path", "need", "words", F.slice("around", F.greatest(F.col("place") - F.col("at"), F.lit(0)) + 1, F.col("size")).alias("terms"))
+    return runs.filter(F.size(F.array_intersect("terms", "words")) >= F.col("need")).select("path", F.xxhash64("terms").alias("id"), "terms")
+
+
+def detect_notices(files: DataFrame, path: str = "path", text: str = "text", threshold: float = 0.8, templates=TEMPLATES) -> DataFrame:
+    """The best match of each file with a licence: path, ``licence`` and ``cosine``.
+
+    Full licence texts go before short notices, which several licences can share. Ties go to
+    the first licence by name. Null and empty texts match nothing.
+    """
+    weights, full = template_weights(templates), template_weights(full_texts())
+    some = "|".join(re.escape(t) for t in deciding_terms(weights, threshold))
+    some = f"(^|[^a-z0-9])({some})($|[^a-z0-9])"
+    files = files.select(F.col(path).alias("path"), F.col(text).alias("text"))
+    lines = files.select("path", F.explode(F.filter(F.split("text", "\n"), lambda s: F.lower(s).rlike(some))).alias("line"))
+    own = [[w for w in weights if w[0] == number] for number in range(len(templates))]
+    enough = lambda terms: reduce(or_, (F.size(F.array_intersect(terms, F.array(*(F.lit(w[2]) for w in rows)))) >= least_terms(rows, threshold) for rows in own))
+    # Filtered within an array, as a filter on the column would take each line apart once for every template.
+    lines = lines.select("path", F.xxhash64("line").alias("id"), F.explode(F.filter(F.array(_terms("line")), enough)).alias("terms"))
+    runs = word_runs(files.filter(F.lower("text").rlike(some)), weights, templates, threshold)
+    blocks = files.select("path", F.when(F.col("path").rlike(LICENCE_FILE), F.col("text")).otherwise(F.regexp_extract("text", HEADER, 0)).alias("text"))
+    blocks = blocks.filter(F.col("text").rlike("(?i)licen[sc]e|permission|permitted")).select("path", F.xxhash64("text").alias("id"), _terms("text").alias("terms"))
+    found = (compare(blocks, full, threshold).withColumn("short", F.lit(False))
+             .unionByName(compare(lines.unionByName(runs), weights, threshold).withColumn("short", F.lit(True))))
+    best = F.min_by(F.struct("licence", "cosine"), F.struct("short", -F.round("cosine", 9), "licence"))
+    return found.groupBy("path").agg(best.alias("best")).select(F.col("path").alias(path), "best.licence", "best.cosine")
 
 
 def file_licences(files: DataFrame, path: str = "path", text: str = "text", threshold: float = 0.8, templates=TEMPLATES) -> DataFrame:

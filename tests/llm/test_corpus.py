@@ -224,3 +224,13 @@ def test_tables_keep_all_visible_text(page, text):
     ("hidden", False), ("class=a HIDDEN=''", False), ("style='color:red; Display : none'", False), ("style=visibility:hidden", False)])
 def test_only_hidden_and_style_hide_an_element(attributes, seen):
     assert rendering.render(rendering.parse(f"<p {attributes}>text</p>")) == ("text" if seen else "")
+
+
+def test_licences_are_found_in_whole_files_and_wrapped_notices(spark):
+    texts = dict(licenses.full_texts())
+    wrapped = "# This file is made up for the test.\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met\nx = 1"
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 Acme Inc.\n\n{text}", name) for name, text in texts.items()]
+    rows += [("a.py", wrapped, "BSD-3-Clause"), ("b.py", "Copyright 2020 Acme Inc. Released under the MIT License.", "MIT"), ("c.py", "MIT License", "MIT"),
+             ("d.c", "/*\n" + texts["BSD-2-Clause"] + "*/\nint x;", "BSD-2-Clause"), ("GPL-2.0/e.c", "int x;", "GPL-2.0"), ("f.py", "# A comment on a license\nx = 1", None)]
+    found = licenses.file_licences(spark.createDataFrame(rows, "path string, text string, expected string"))
+    assert {r.path: r.licence for r in found.collect()} == {path: name for path, _, name in rows}
