@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import (
+    collocations,
     fingerprints,
     jaccard_join,
     packing,
@@ -17,8 +18,9 @@ from flightlens.llm import (
     secrets,
     token_counts,
     toxicity,
+    warc,
 )
-from flightlens.session import table_path
+from flightlens.session import fresh_dir, table_path
 
 #: The tokenizer that jobs count and pack tokens with, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "byte_bpe_50k.json"
@@ -104,3 +106,21 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page."""
     return rendering.page_text(spark.read.parquet(table_path(folder, "pages")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to WARC archives in the shared folder and reads back how each was stored.
+
+    The pages table has no crawl times, so records are dated to the start of 2018.
+    """
+    pages = spark.read.parquet(table_path(folder, "pages"))
+    target = fresh_dir(spark, "web-archive")
+    warc.write_archives(pages, target, date="2018-01-01T00:00:00Z")
+    kind = pages.schema["page_id"].dataType
+    return warc.read_archives(spark, target, payloads=False).select(
+        F.col("key").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most attract each other."""
+    return collocations.collocations(documents(spark, folder))
