@@ -7,15 +7,17 @@ of the next length, which are counted over all documents; those of frequent phra
 the next relation. Relations and counts are written tables, so a lost executor costs
 only its own part.
 
-A task learns which phrases are frequent from a bitmap of fixed size. It may let rare
-phrases through, which their exact counts then remove.
+Phrases are counted twice. All of them are counted by a 64-bit key, which travels in blocks
+of many keys; that finds the keys which occur often enough. Only phrases with such a key are
+then counted by their words, which is exact. Tasks learn the frequent keys from a bitmap of
+fixed size. It may let rare phrases through, which their exact counts remove.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +35,20 @@ LONGEST = 5
 FILTER_BITS = 27
 #: Bytes of text that a task counts at once.
 CHUNK = 1 << 24
+#: Bytes of text, or of words in a relation, whose keys are counted together.
+BUCKET_BYTES = 1 << 25
 _PAGE = 32768  # bits in one of Spark's bitmaps
+BLOCKS = "bucket int, keys binary, counts binary"
 
 
 def _language(name: str) -> np.uint64:
     return np.uint64(int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little"))
 
 
+def _marks(names: list[str]) -> np.ndarray:
+    return np.array([_language(n) for n in names], np.uint64)
+
+
 def phrase_keys(language: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
     """A 64-bit key of each phrase, from its language and its words in order."""
     return reduce(lambda key, part: scramble(key * np.uint64(3) + part), parts, language)
@@ -60,6 +69,41 @@ def tally(language: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np
     return order[at], keys[order[at]], np.diff(np.append(at, len(order)))
 
 
+@lru_cache(maxsize=4)
+def _edges(buckets: int) -> np.ndarray:
+    return np.array([-(-(i << 64) // buckets) for i in range(1, buckets)], np.uint64)
+
+
+def packed(keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Distinct keys with their counts, in a block for each of ``buckets`` equal ranges of keys that has any."""
+    keys, n = np.unique(keys, return_counts=True)
+    stops = np.append(np.searchsorted(keys, _edges(buckets)), len(keys))
+    starts = np.append(0, stops[:-1])
+    used, n = np.flatnonzero(stops > starts), n.astype(np.uint32)
+    spans = list(zip(starts[used].tolist(), stops[used].tolist()))
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+                                       pa.array([n[a:b].tobytes() for a, b in spans], pa.binary())], names=["bucket", "keys", "counts"])
+
+
+def frequent_keys(blocks: DataFrame, least: int) -> DataFrame:
+    """Each ``key`` that occurs ``least`` times in all blocks together."""
+
+    def merge(blocks: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(blocks["keys"].to_pylist()), np.uint64)
+        n = np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.uint32)
+        order = np.argsort(keys)
+        keys = keys[order]
+        at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        total = np.add.reduceat(n[order].astype(np.int64), at)
+        return pa.table({"key": keys[at][total >= least].view(np.int64)})
+
+    return blocks.groupBy("bucket").applyInArrow(merge, "key long")
+
+
+def _buckets(table: DataFrame, column: str) -> int:
+    return max(1, -(-(table.agg(F.sum(F.octet_length(column))).first()[0] or 0) // BUCKET_BYTES))
+
+
 class FrequentPhrases:
     """A bitmap of the keys of frequent phrases; membership has no misses and few false hits."""
 
@@ -93,20 +137,38 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield names, codes[i:j], part, starts, ends, ids | np.uint64(1), owner, np.searchsorted(breaks, starts)
 
 
-def count_words(docs: DataFrame, lang: str, text: str) -> DataFrame:
-    """``lang``, ``key``, ``id``, ``word`` and count ``n`` of every word; rows without an id have the count of all words."""
+def word_keys(docs: DataFrame, lang: str, text: str) -> DataFrame:
+    """Blocks of the keys of all words."""
+    buckets = _buckets(docs, text)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for names, codes, _, _, _, ids, owner, _ in _chunks(batch):
+                if len(ids):
+                    yield packed(phrase_keys(_marks(names)[codes[owner]], [ids]), buckets)
+
+    return docs.select(lang, text).mapInArrow(count, BLOCKS)
+
+
+def count_words(docs: DataFrame, lang: str, text: str, frequent: FrequentPhrases) -> DataFrame:
+    """``lang``, ``key``, ``id``, ``word`` and count ``n`` of frequent words; rows without an id have the count of all words.
+
+    ``other`` differs from ``word`` where two words have the same id.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for names, codes, data, starts, ends, ids, owner, _ in _chunks(batch):
                 if not len(ids):
                     continue
-                marks, code = np.array([_language(n) for n in names], np.uint64), codes[owner]
+                marks, code = _marks(names), codes[owner]
                 at, keys, n = tally(marks[code], [ids])
+                kept = frequent.contain(keys)
+                at, keys, n = at[kept], keys[kept], n[kept]
                 raw, total = data.tobytes(), np.bincount(code, minlength=len(names))
                 used = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([names[c] for c in code[at]] + [names[c] for c in used]),
+                    pa.array([names[c] for c in code[at]] + [names[c] for c in used], pa.string()),
                     pa.array(np.append(keys.view(np.int64), np.zeros(len(used), np.int64))),
                     pa.concat_arrays([pa.array(ids[at].view(np.int64)), pa.nulls(len(used), pa.int64())]),
                     pa.concat_arrays([pa.array([raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())], pa.binary()).cast(pa.string()), pa.nulls(len(used), pa.string())]),
@@ -143,7 +205,7 @@ def word_relation(docs: DataFrame, lang: str, text: str, frequent: FrequentPhras
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for names, codes, _, _, _, ids, owner, piece in _chunks(batch):
-                marks = np.array([_language(n) for n in names], np.uint64)
+                marks = _marks(names)
                 kept = frequent.contain(phrase_keys(marks[codes[owner]], [ids])) if len(ids) else np.zeros(0, bool)
                 # A gap between pieces and documents keeps their words from being adjacent.
                 gap = np.concatenate([[0], np.cumsum((np.diff(piece) != 0) | (np.diff(owner) != 0))]) if len(ids) else np.zeros(0, np.int64)
@@ -170,17 +232,31 @@ def _windows(batch: pa.RecordBatch, size: int) -> tuple:
     return names.dictionary.to_pylist(), names.indices.to_numpy(), ids, owner, np.flatnonzero(last_break[size:size + n] == last_break[:n])
 
 
-def count_phrases(relation: DataFrame, size: int) -> DataFrame:
-    """``lang``, ``key``, ``words`` (ids) and count ``n`` of all phrases of ``size`` words in the relation of the next shorter ones."""
+def relation_keys(relation: DataFrame, size: int) -> DataFrame:
+    """Blocks of the keys of all phrases of ``size`` words in the relation of the next shorter ones."""
+    buckets = _buckets(relation, "words")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, codes, ids, owner, starts = _windows(batch, size)
+            if len(starts):
+                yield packed(phrase_keys(_marks(names)[codes[owner[starts]]], [ids[starts + i] for i in range(size)]), buckets)
+
+    return relation.mapInArrow(count, BLOCKS)
+
+
+def count_phrases(relation: DataFrame, size: int, frequent: FrequentPhrases) -> DataFrame:
+    """``lang``, ``key``, ``words`` (ids) and count ``n`` of the frequent phrases of ``size`` words."""
     columns = [f"w{i}" for i in range(size)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, codes, ids, owner, starts = _windows(batch, size)
+            marks = _marks(names)
+            starts = starts[frequent.contain(phrase_keys(marks[codes[owner[starts]]], [ids[starts + i] for i in range(size)]))]
             if len(starts):
-                code = codes[owner[starts]]
-                parts = [ids[starts + i] for i in range(size)]
-                at, keys, n = tally(np.array([_language(x) for x in names], np.uint64)[code], parts)
+                code, parts = codes[owner[starts]], [ids[starts + i] for i in range(size)]
+                at, keys, n = tally(marks[code], parts)
                 yield pa.RecordBatch.from_arrays([pa.array([names[c] for c in code[at]], pa.string()), pa.array(keys.view(np.int64)),
                                                   *(pa.array(p[at].view(np.int64)) for p in parts), pa.array(n, pa.int64())], names=["lang", "key", *columns, "n"])
 
@@ -196,7 +272,7 @@ def next_relation(relation: DataFrame, size: int, frequent: FrequentPhrases) ->
             names, codes, ids, owner, starts = _windows(batch, size)
             kept = np.zeros(len(ids), bool)
             if len(starts):
-                marks = np.array([_language(x) for x in names], np.uint64)
+                marks = _marks(names)
                 kept[starts] = frequent.contain(phrase_keys(marks[codes[owner[starts]]], [ids[starts + i] for i in range(size)]))
             found, began = _stretches(ids, kept, size)
             if len(found):
@@ -210,16 +286,18 @@ def frequent_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", le
 
     Phrases have ``lang``, ``words`` (ids) and ``n``; words have ``lang``, ``id`` (null: all words), ``word`` and ``n``.
     """
-    vocabulary = stage_table(count_words(docs, lang, text).filter(F.col("id").isNull() | (F.col("n") >= least) | (F.col("word") != F.col("other"))), "frequent-words")
+    frequent = FrequentPhrases(frequent_keys(word_keys(docs, lang, text), least))
+    vocabulary = stage_table(count_words(docs, lang, text, frequent).filter(F.col("id").isNull() | (F.col("n") >= least)), "frequent-words")
     if vocabulary.filter(F.col("word") != F.col("other")).head(1):
         raise ValueError("two words have the same 64-bit id")
-    found = [vocabulary.filter("id is not null").select("lang", "key", F.array("id").alias("words"), "n")]
-    relation = stage_table(word_relation(docs, lang, text, FrequentPhrases(found[0])), "occurrences")
+    found = [vocabulary.filter("id is not null").select("lang", F.array("id").alias("words"), "n")]
+    relation = stage_table(word_relation(docs, lang, text, frequent), "occurrences")
     for size in range(2, longest + 1):
-        found.append(stage_table(count_phrases(relation, size).filter(F.col("n") >= least), "frequent-phrases"))
+        frequent = FrequentPhrases(frequent_keys(relation_keys(relation, size), least))
+        found.append(stage_table(count_phrases(relation, size, frequent).filter(F.col("n") >= least).drop("key"), "frequent-phrases"))
         if size < longest:
-            relation = stage_table(next_relation(relation, size, FrequentPhrases(found[-1])), "occurrences")
-    return reduce(DataFrame.unionByName, found).drop("key"), vocabulary.drop("key", "other")
+            relation = stage_table(next_relation(relation, size, frequent), "occurrences")
+    return reduce(DataFrame.unionByName, found), vocabulary.drop("key", "other")
 
 
 def score_phrases(phrases: DataFrame, totals: DataFrame) -> DataFrame:
