@@ -77,17 +77,18 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stage_table(df: DataFrame, label: str) -> DataFrame:
+def stage_table(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and read it back.
 
     Jobs whose plan branches several times over an expensive input (the
     de-duplicated legs) stage it here, so the de-duplication shuffle runs once
     and each branch scans only the columns it needs. The written table survives
-    the loss of executors, unlike a cached block.
+    the loss of executors, unlike a cached block. ``compression`` names a codec
+    other than the session's.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=compression)
     return spark.read.parquet(path)
 
 
