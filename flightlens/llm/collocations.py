@@ -34,7 +34,7 @@ LONGEST = 5
 #: The bitmap of frequent phrases has 2 to this power bits (16 MB).
 FILTER_BITS = 27
 #: Bytes of text that a task counts at once.
-CHUNK = 1 << 24
+CHUNK = 1 << 23
 #: Bytes of text, or of words in a relation, whose keys are counted together.
 BUCKET_BYTES = 1 << 25
 _PAGE = 32768  # bits in one of Spark's bitmaps
@@ -291,12 +291,12 @@ def frequent_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", le
     if vocabulary.filter(F.col("word") != F.col("other")).head(1):
         raise ValueError("two words have the same 64-bit id")
     found = [vocabulary.filter("id is not null").select("lang", F.array("id").alias("words"), "n")]
-    relation = stage_table(word_relation(docs, lang, text, frequent), "occurrences")
+    relation = stage_table(word_relation(docs, lang, text, frequent), "occurrences", "zstd")
     for size in range(2, longest + 1):
         frequent = FrequentPhrases(frequent_keys(relation_keys(relation, size), least))
         found.append(stage_table(count_phrases(relation, size, frequent).filter(F.col("n") >= least).drop("key"), "frequent-phrases"))
         if size < longest:
-            relation = stage_table(next_relation(relation, size, frequent), "occurrences")
+            relation = stage_table(next_relation(relation, size, frequent), "occurrences", "zstd")
     return reduce(DataFrame.unionByName, found), vocabulary.drop("key", "other")
 
 
