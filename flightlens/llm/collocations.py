@@ -7,8 +7,8 @@ of the next length, which are counted over all documents; those of frequent phra
 the next relation. Relations and counts are written tables, so a lost executor costs
 only its own part.
 
-Phrases are counted twice. All of them are counted by a 64-bit key, which travels in blocks
-of many keys; that finds the keys which occur often enough. Only phrases with such a key are
+Phrases are counted twice. All of them are counted by a part of a 64-bit key, which travels in
+blocks of many keys; that finds the keys which occur often enough. Only phrases with such a key are
 then counted by their words, which is exact. Tasks learn the frequent keys from a bitmap of
 fixed size. It may let rare phrases through, which their exact counts remove.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -69,33 +69,32 @@ def tally(language: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np
     return order[at], keys[order[at]], np.diff(np.append(at, len(order)))
 
 
-@lru_cache(maxsize=4)
-def _edges(buckets: int) -> np.ndarray:
-    return np.array([-(-(i << 64) // buckets) for i in range(1, buckets)], np.uint64)
-
-
 def packed(keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Distinct keys with their counts, in a block for each of ``buckets`` equal ranges of keys that has any."""
-    keys, n = np.unique(keys, return_counts=True)
-    stops = np.append(np.searchsorted(keys, _edges(buckets)), len(keys))
-    starts = np.append(0, stops[:-1])
-    used, n = np.flatnonzero(stops > starts), n.astype(np.uint32)
-    spans = list(zip(starts[used].tolist(), stops[used].tolist()))
-    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+    """A block for each of ``buckets`` ranges of keys that has any, with the distinct last 32 bits of its keys and their counts."""
+    low = np.uint64(32)
+    found, n = np.unique(_bucket(keys, buckets) << low | keys & np.uint64(0xFFFFFFFF), return_counts=True)
+    bucket, found, n = found >> low, found.astype(np.uint32), n.astype(np.uint32)
+    starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+    spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(found)]))
+    return pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int32)), pa.array([found[a:b].tobytes() for a, b in spans], pa.binary()),
                                        pa.array([n[a:b].tobytes() for a, b in spans], pa.binary())], names=["bucket", "keys", "counts"])
 
 
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+
+
 def frequent_keys(blocks: DataFrame, least: int) -> DataFrame:
-    """Each ``key`` that occurs ``least`` times in all blocks together."""
+    """The last 32 bits of each key that occurs ``least`` times in all blocks together."""
 
     def merge(blocks: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(blocks["keys"].to_pylist()), np.uint64)
+        keys = np.frombuffer(b"".join(blocks["keys"].to_pylist()), np.uint32)
         n = np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.uint32)
         order = np.argsort(keys)
         keys = keys[order]
         at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         total = np.add.reduceat(n[order].astype(np.int64), at)
-        return pa.table({"key": keys[at][total >= least].view(np.int64)})
+        return pa.table({"key": keys[at][total >= least].astype(np.int64)})
 
     return blocks.groupBy("bucket").applyInArrow(merge, "key long")
 
@@ -245,23 +244,40 @@ def relation_keys(relation: DataFrame, size: int) -> DataFrame:
     return relation.mapInArrow(count, BLOCKS)
 
 
-def count_phrases(relation: DataFrame, size: int, frequent: FrequentPhrases) -> DataFrame:
-    """``lang``, ``key``, ``words`` (ids) and count ``n`` of the frequent phrases of ``size`` words."""
-    columns = [f"w{i}" for i in range(size)]
+def count_phrases(relation: DataFrame, size: int, frequent: FrequentPhrases, least: int) -> DataFrame:
+    """``lang``, ``words`` (ids) and count ``n`` of all phrases of ``size`` words that occur ``least`` times.
+
+    Counts travel in blocks too, each a table of phrases with a column for each word and one for the count.
+    """
+    buckets = _buckets(relation, "words")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, codes, ids, owner, starts = _windows(batch, size)
             marks = _marks(names)
             starts = starts[frequent.contain(phrase_keys(marks[codes[owner[starts]]], [ids[starts + i] for i in range(size)]))]
-            if len(starts):
-                code, parts = codes[owner[starts]], [ids[starts + i] for i in range(size)]
-                at, keys, n = tally(marks[code], parts)
-                yield pa.RecordBatch.from_arrays([pa.array([names[c] for c in code[at]], pa.string()), pa.array(keys.view(np.int64)),
-                                                  *(pa.array(p[at].view(np.int64)) for p in parts), pa.array(n, pa.int64())], names=["lang", "key", *columns, "n"])
+            if not len(starts):
+                continue
+            code, parts = codes[owner[starts]], [ids[starts + i] for i in range(size)]
+            at, keys, n = tally(marks[code], parts)
+            place = code[at].astype(np.int64) * buckets + _bucket(keys, buckets).astype(np.int64)
+            order = np.argsort(place, kind="stable")
+            place, rows = place[order], np.column_stack([*(p[at].view(np.int64) for p in parts), n])[order]
+            edge = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([names[c] for c in place[edge] // buckets], pa.string()), pa.array((place[edge] % buckets).astype(np.int32)),
+                pa.array([r.tobytes() for r in np.split(rows, edge[1:])], pa.binary())], names=["lang", "bucket", "phrases"])
+
+    def merge(blocks: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(blocks["phrases"].to_pylist()), np.int64).reshape(-1, size + 1)
+        rows = rows[np.lexsort(rows[:, :size].T)]
+        at = np.flatnonzero(np.append(True, (rows[1:, :size] != rows[:-1, :size]).any(axis=1)))
+        total = np.add.reduceat(rows[:, size], at)
+        rows, total = rows[at][total >= least, :size], total[total >= least]
+        words = pa.ListArray.from_arrays(np.arange(0, rows.size + 1, size, dtype=np.int32), rows.ravel())
+        return pa.table({"lang": pa.array([blocks["lang"][0].as_py()] * len(rows), pa.string()), "words": words, "n": total})
 
-    counted = relation.mapInArrow(count, ", ".join(["lang string", "key long", *(f"{c} long" for c in columns), "n long"]))
-    return counted.groupBy("lang", "key", *columns).agg(F.sum("n").alias("n")).select("lang", "key", F.array(*columns).alias("words"), "n")
+    return relation.mapInArrow(count, "lang string, bucket int, phrases binary").groupBy("lang", "bucket").applyInArrow(merge, "lang string, words array<long>, n long")
 
 
 def next_relation(relation: DataFrame, size: int, frequent: FrequentPhrases) -> DataFrame:
@@ -294,7 +310,7 @@ def frequent_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", le
     relation = stage_table(word_relation(docs, lang, text, frequent), "occurrences", "zstd")
     for size in range(2, longest + 1):
         frequent = FrequentPhrases(frequent_keys(relation_keys(relation, size), least))
-        found.append(stage_table(count_phrases(relation, size, frequent).filter(F.col("n") >= least).drop("key"), "frequent-phrases"))
+        found.append(stage_table(count_phrases(relation, size, frequent, least), "frequent-phrases"))
         if size < longest:
             relation = stage_table(next_relation(relation, size, frequent), "occurrences", "zstd")
     return reduce(DataFrame.unionByName, found), vocabulary.drop("key", "other")
