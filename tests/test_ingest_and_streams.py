@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime
 import json
 import os
+import shutil
 import time
 
 import pytest
@@ -19,6 +20,7 @@ from flightlens.operators.legs import active_legs
 from flightlens.operators.views import carrier_delays
 from flightlens.plans import publish
 from flightlens.session import fresh_dir
+from flightlens.sources import ingest
 from flightlens.sources.files import read_flights_csv
 from flightlens.sources.ingest import CLEAN_COLUMNS, ingest_flights
 from flightlens.sources.tables import FLIGHTS_SCHEMA
@@ -69,6 +71,47 @@ def test_ingest_refuses_a_table_of_another_layout(spark):
     assert spark.read.parquet(path).count() == 1
 
 
+def _files(table):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+            for d, _, names in os.walk(table) for f in names if f.endswith(".parquet") and "_merges" not in d}
+
+
+def test_new_legs_rewrite_no_stored_file(spark):
+    path = fresh_dir(spark, "ingest-append-test")
+    ingest_flights(_frame(spark, [_leg(i, 1) for i in range(40)]), path, buckets=2)
+    before = _files(path)
+    ingest_flights(_frame(spark, [_leg(i, 2) for i in range(40, 80)]), path, buckets=2)
+    after = _files(path)
+    assert before.items() < after.items()
+    assert ingest_flights(_frame(spark, [_leg(i, 1) for i in range(40)]), path, buckets=2) == []
+    assert _files(path) == after
+
+
+@pytest.mark.parametrize("left_undone", ["replacing", "appending"])
+def test_a_stopped_merge_loses_no_leg(spark, monkeypatch, left_undone):
+    path = fresh_dir(spark, "ingest-stop-test")
+    ingest_flights(_frame(spark, [_leg(i, 1) for i in range(20)]), path, buckets=2)
+    revised = [_leg(3, 2, month=5), *(_leg(i, 2) for i in range(20, 30))]
+    apply = ingest._apply
+
+    def stop(staged, outdated, table):
+        # What a stop leaves behind: stored partitions are gone, or the new ones have not come.
+        if left_undone == "appending":
+            apply(staged.where("_replaces"), outdated, table)
+        for month, bucket in outdated if left_undone == "replacing" else []:
+            shutil.rmtree(f"{table}/FL_DATE_MONTH={month}/LEG_BUCKET={bucket}")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ingest, "_apply", stop)
+    with pytest.raises(RuntimeError):
+        ingest_flights(_frame(spark, revised), path, buckets=2)
+    monkeypatch.setattr(ingest, "_apply", apply)
+    ingest_flights(_frame(spark, [_leg(99, 1)]), path, buckets=2)
+    rows = spark.read.parquet(path).select("LEG_ID", "FL_DATE_MONTH").collect()
+    assert sorted(map(tuple, rows)) == [(i, 5 if i == 3 else 3) for i in [*range(30), 99]]
+    assert ingest.finish_merges(spark, path) == []
+
+
 def test_csv_columns_are_matched_by_each_files_header(spark):
     path = fresh_dir(spark, "csv-order-test")
     options = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
