@@ -1,10 +1,10 @@
 """Categorical encoders as Spark ML stages.
 
-Each fitted encoder holds a lookup table of its categories (airport and
-carrier codes, a few hundred values) as a parameter and applies it with a
-literal map expression. ``transform`` therefore runs no job, joins nothing
-and works unchanged on streaming DataFrames; the stages save and load with
-the rest of a ``Pipeline``.
+Each fitted encoder holds a table of its categories and their encoded values,
+saved with the model as Parquet, and joins it to the rows it encodes. The
+planner broadcasts a small table and shuffles a large one, so a vocabulary may
+have any size. ``transform`` runs no job and works on streaming DataFrames;
+the stages save and load with the rest of a ``Pipeline``.
 """
 
 from __future__ import annotations
@@ -15,14 +15,20 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.columns import time_angle
-
-# Largest vocabulary kept in a lookup map; larger ones are refused at fit time.
-MAX_CATEGORIES = 200_000
+from flightlens.operators.ranking import with_running_total
+from flightlens.session import stage_table
 
 # Smoothing of the target encoder: weight of a category's own mean is
 # 1 / (1 + exp(-(n - MIN_SAMPLES_LEAF) / SMOOTHING)).
@@ -30,22 +36,6 @@ MIN_SAMPLES_LEAF = 20
 SMOOTHING = 10.0
 
 
-def _lookup(mapping: dict, col: str) -> F.Column:
-    if not mapping:
-        return F.lit(None)
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.element_at(F.create_map(*pairs), F.col(col))
-
-
-def _check_size(n: int, what: str) -> None:
-    """Lookup tables are fetched with a limit of one above the cap, so a table
-    that is too large fails here without reaching the driver whole."""
-    if n > MAX_CATEGORIES:
-        raise ValueError(f"{what} has {n} categories, more than {MAX_CATEGORIES}")
-
-
 class _HasCols(Params):
     inputCols = Param(Params._dummy(), "inputCols", "columns to encode",
                       typeConverter=TypeConverters.toListString)
@@ -56,6 +46,48 @@ class _HasCols(Params):
         return list(zip(self.getOrDefault(self.inputCols), self.getOrDefault(self.outputCols)))
 
 
+# --- tables of categories ---------------------------------------------------------------
+
+class _TableWriter(DefaultParamsWriter):
+    """Saves the parameters and, beside them, the table of categories."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/categories")
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> _TableModel:
+        model = super().load(path)
+        model.table = SparkSession.active().read.parquet(f"{path}/categories")
+        return model
+
+
+class _TableModel(Model, _HasCols, MLReadable, MLWritable):
+    """A model with a ``table`` of ``(feature, value, encoded)`` rows, one per category."""
+
+    table: DataFrame
+
+    def write(self) -> _TableWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> _TableReader:
+        return _TableReader(cls)
+
+    def _encode(self, df: DataFrame, dtype: str, default: float | int | None,
+                feature_of: dict[str, str] | None = None) -> DataFrame:
+        """Join the encoded value of every input column; NULL and unknown codes get ``default``."""
+        for inp, out in self._io():
+            feature = (feature_of or {}).get(inp, inp)
+            codes = self.table.where(F.col("feature") == feature).select(
+                F.col("value").alias("_value"), F.col("encoded").alias("_encoded"))
+            value = F.coalesce(F.col("_encoded"), F.lit(default)).cast(dtype)
+            df = (df.join(codes, F.col(inp) == F.col("_value"), "left")
+                    .withColumn(out, value).drop("_value", "_encoded"))
+        return df
+
+
 # --- cyclical time ------------------------------------------------------------------
 
 class CyclicalTimeEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -85,23 +117,15 @@ class CyclicalTimeEncoder(Transformer, DefaultParamsReadable, DefaultParamsWrita
 
 # --- smoothed target means --------------------------------------------------------------
 
-class TargetEncoderModel(Model, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
+class TargetEncoderModel(_TableModel):
     """Replaces each code by its smoothed mean target; unseen and NULL codes by
     the global mean."""
 
-    tables = Param(Params._dummy(), "tables", "per input column: code -> encoded value",
-                   typeConverter=TypeConverters.identity)
     globalMean = Param(Params._dummy(), "globalMean", "mean target of the fit rows",
                        typeConverter=TypeConverters.toFloat)
 
-    def __init__(self):
-        super().__init__()
-
     def _transform(self, df: DataFrame) -> DataFrame:
-        tables = self.getOrDefault(self.tables)
-        g = F.lit(self.getOrDefault(self.globalMean))
-        return df.withColumns({out: F.coalesce(_lookup(tables[inp], inp).cast("double"), g)
-                               for inp, out in self._io()})
+        return self._encode(df, "double", self.getOrDefault(self.globalMean))
 
 
 class TargetEncoder(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -125,19 +149,11 @@ class TargetEncoder(Estimator, _HasCols, DefaultParamsReadable, DefaultParamsWri
     def _fit(self, df: DataFrame) -> TargetEncoderModel:
         label = self.getOrDefault(self.labelCol)
         stats = target_statistics(df, [i for i, _ in self._io()], label)
-        rows = stats.limit(MAX_CATEGORIES + 1).collect()
-        _check_size(len(rows), "target encoding")
-        tables: dict[str, dict[str, float]] = {i: {} for i, _ in self._io()}
-        global_mean = None
-        for r in rows:
-            tables[r["feature"]][r["value"]] = r["encoded"]
-            global_mean = r["global_mean"]
-        if global_mean is None:
-            global_mean = df.agg(F.avg(label)).first()[0] or 0.0
         model = TargetEncoderModel()
+        model.table = stage_table(stats.select("feature", "value", "encoded"), "target-means")
         model._set(inputCols=self.getOrDefault(self.inputCols),
                    outputCols=self.getOrDefault(self.outputCols),
-                   tables=tables, globalMean=float(global_mean))
+                   globalMean=float(df.agg(F.avg(label)).first()[0] or 0.0))
         return model
 
 
@@ -165,16 +181,14 @@ def target_statistics(df: DataFrame, cols: Sequence[str], label: str) -> DataFra
 
 # --- ordinal codes -----------------------------------------------------------------------
 
-class OrdinalEncoderModel(Model, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
+class OrdinalEncoderModel(_TableModel):
     """Replaces each code by its 0-based position in a sorted vocabulary.
 
-    ``vocabularies`` maps each input column to the name of its vocabulary, so
-    several columns can share one. Unknown and NULL codes give ``unknownValue``
-    (NULL by default).
+    ``vocabularyOf`` maps each input column to the name of its vocabulary (a
+    feature of the table), so several columns can share one. Unknown and NULL
+    codes give ``unknownValue`` (NULL by default).
     """
 
-    vocabularies = Param(Params._dummy(), "vocabularies", "vocabulary name -> sorted codes",
-                         typeConverter=TypeConverters.identity)
     vocabularyOf = Param(Params._dummy(), "vocabularyOf", "input column -> vocabulary name",
                          typeConverter=TypeConverters.identity)
     unknownValue = Param(Params._dummy(), "unknownValue", "code of unknown values or None",
@@ -185,42 +199,30 @@ class OrdinalEncoderModel(Model, _HasCols, DefaultParamsReadable, DefaultParamsW
         self._setDefault(unknownValue=None)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        vocabs = self.getOrDefault(self.vocabularies)
-        of = self.getOrDefault(self.vocabularyOf)
-        unknown = self.getOrDefault(self.unknownValue)
-        out = {}
-        for inp, outp in self._io():
-            mapping = {code: i for i, code in enumerate(vocabs[of[inp]])}
-            code = _lookup(mapping, inp).cast("int")
-            out[outp] = code if unknown is None else F.coalesce(code, F.lit(int(unknown)))
-        return df.withColumns(out)
-
-
-def sorted_vocabulary(df: DataFrame, cols: Sequence[str]) -> list[str]:
-    """Distinct non-null values of ``cols`` together, in code-point order.
-
-    The distinct runs distributed; only the (bounded) vocabulary reaches the
-    driver.
-    """
-    codes = (df.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("code"))
-               .where(F.col("code").isNotNull()).distinct().limit(MAX_CATEGORIES + 1).collect())
-    values = sorted((r["code"] for r in codes), key=lambda s: s.encode("utf-8"))
-    _check_size(len(values), "ordinal encoding")
-    return values
+        return self._encode(df, "int", self.getOrDefault(self.unknownValue),
+                            self.getOrDefault(self.vocabularyOf))
+
+
+def sorted_vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(value, encoded)``: the distinct non-null values of ``cols`` together with
+    their 0-based position in code-point order."""
+    codes = (df.select(F.explode(F.array(*[F.col(c).cast("string") for c in cols])).alias("value"))
+               .where(F.col("value").isNotNull()).distinct())
+    return with_running_total(codes, ["value"], "encoded")
 
 
 def fit_ordinal_encoder(df: DataFrame, groups: dict[str, Sequence[str]],
                         suffix: str = "_CODE", unknown: int | None = None) -> OrdinalEncoderModel:
     """Fit shared vocabularies: ``groups`` maps a vocabulary name to its columns."""
-    vocabs, of, inputs = {}, {}, []
+    table, of = None, {}
     for name, cols in groups.items():
-        vocabs[name] = sorted_vocabulary(df, cols)
-        for c in cols:
-            of[c] = name
-            inputs.append(c)
+        part = sorted_vocabulary(df, cols).select(F.lit(name).alias("feature"), "value", "encoded")
+        table = part if table is None else table.unionByName(part)
+        of.update(dict.fromkeys(cols, name))
     model = OrdinalEncoderModel()
-    model._set(inputCols=inputs, outputCols=[f"{c}{suffix}" for c in inputs],
-               vocabularies=vocabs, vocabularyOf=of, unknownValue=unknown)
+    model.table = stage_table(table, "vocabulary")
+    model._set(inputCols=list(of), outputCols=[f"{c}{suffix}" for c in of],
+               vocabularyOf=of, unknownValue=unknown)
     return model
 
 
@@ -273,39 +275,26 @@ def ordered_target_statistics(df: DataFrame, cols: Sequence[str], label: str,
     return out.drop("_order", "_bucket")
 
 
-class OrderedTargetModel(Model, _HasCols, DefaultParamsReadable, DefaultParamsWritable):
+class OrderedTargetModel(_TableModel):
     """Scoring side of ordered target statistics: whole-training-set statistics
     ``(sum + a * prior) / (count + a)``, the prior for unseen and NULL codes."""
 
-    tables = Param(Params._dummy(), "tables", "per input column: code -> statistic",
-                   typeConverter=TypeConverters.identity)
     prior = Param(Params._dummy(), "prior", "mean label of the training rows",
                   typeConverter=TypeConverters.toFloat)
 
-    def __init__(self):
-        super().__init__()
-
     def _transform(self, df: DataFrame) -> DataFrame:
-        tables = self.getOrDefault(self.tables)
-        p = F.lit(self.getOrDefault(self.prior))
-        return df.withColumns({out: F.coalesce(_lookup(tables[inp], inp).cast("double"), p)
-                               for inp, out in self._io()})
+        return self._encode(df, "double", self.getOrDefault(self.prior))
 
 
 def fit_ordered_target_model(df: DataFrame, cols: Sequence[str], label: str,
                              prior_weight: float = PRIOR_WEIGHT) -> OrderedTargetModel:
     y = F.col(label).cast("double")
-    prior = df.agg(F.avg(y)).first()[0] or 0.0
+    prior = float(df.agg(F.avg(y)).first()[0] or 0.0)
     stacked = df.select(y.alias("_y"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in cols])))
-    rows = (stacked.where(F.col("value").isNotNull()).groupBy("feature", "value")
-                   .agg(F.sum("_y").alias("s"), F.count("*").alias("n"))
-                   .limit(MAX_CATEGORIES + 1).collect())
-    _check_size(len(rows), "ordered target statistics")
-    tables: dict[str, dict[str, float]] = {c: {} for c in cols}
-    for r in rows:
-        tables[r["feature"]][r["value"]] = (r["s"] + prior_weight * prior) / (r["n"] + prior_weight)
+    statistic = (F.sum("_y") + F.lit(prior_weight * prior)) / (F.count("*") + F.lit(prior_weight))
     model = OrderedTargetModel()
-    model._set(inputCols=list(cols), outputCols=[f"{c}_TS" for c in cols], tables=tables,
-               prior=float(prior))
+    model.table = stage_table(stacked.where(F.col("value").isNotNull()).groupBy("feature", "value")
+                                     .agg(statistic.alias("encoded")), "target-statistics")
+    model._set(inputCols=list(cols), outputCols=[f"{c}_TS" for c in cols], prior=prior)
     return model

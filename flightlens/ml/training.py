@@ -145,13 +145,17 @@ def late_feature_names(kind: str) -> list[str]:
     return list(LATE_INPUTS)
 
 
-def score_late(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Adds ``probability_late`` and ``predicted_late`` (probability > 0.5);
-    both NULL for a row with a missing input."""
-    scored = model.transform(rows)
-    complete = _complete(LATE_INPUTS)
-    p = F.when(complete, vector_to_array(F.col("probability"))[1])
-    return scored.withColumns({"probability_late": p, "predicted_late": p > 0.5})
+def score_late(model: PipelineModel, rows: DataFrame, complete_only: bool = False) -> DataFrame:
+    """Adds ``probability_late`` and ``predicted_late`` (probability > 0.5).
+
+    A missing code counts as one unseen in training and a missing number as
+    larger than any threshold of the trees. With ``complete_only``, rows with a
+    missing input get NULL for both.
+    """
+    p = vector_to_array(F.col("probability"))[1]
+    if complete_only:
+        p = F.when(_complete(LATE_INPUTS), p)
+    return model.transform(rows).withColumns({"probability_late": p, "predicted_late": p > 0.5})
 
 
 def importance_table(model: PipelineModel, names: Sequence[str], label: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.columns import clock_minutes, time_angle
@@ -277,3 +277,28 @@ def compact_types(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast("float").alias(f.name)
                        if f.dataType.simpleString() == "double" else F.col(f.name)
                        for f in df.schema.fields])
+
+
+def timetable_slots(legs: DataFrame) -> DataFrame:
+    """Distinct slots of the timetable with the number of legs that fly them, as inputs of the duration model.
+
+    A slot is a route, carrier, month, weekday and scheduled minute; legs that lack one of these have none.
+    """
+    keys = ["ORIGIN", "DEST", "OP_CARRIER", "FL_DATE_MONTH", "FL_DATE_DAY", "dep_minutes"]
+    slots = legs.select("ORIGIN", "DEST", "OP_CARRIER", F.month("FL_DATE").alias("FL_DATE_MONTH"),
+                        weekday_monday0().alias("FL_DATE_DAY"), clock_minutes("CRS_DEP_TIME").alias("dep_minutes"))
+    counted = slots.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("flights"))
+    return counted.withColumns({"IS_WEEKEND": (F.col("FL_DATE_DAY") >= 5).cast("int"),
+                                "CRS_DEP_TIME_MINUTES": F.col("dep_minutes")})
+
+
+def write_feature_table(legs: DataFrame, path: str) -> None:
+    """Store the feature table with a folder for each month; a rerun replaces all months."""
+    (feature_table(legs).hint("rebalance", "FL_DATE_MONTH").write.mode("overwrite")
+        .option("partitionOverwriteMode", "static").partitionBy("FL_DATE_MONTH").parquet(path))
+
+
+def read_feature_table(spark: SparkSession, path: str, months: Sequence[int] | None = None) -> DataFrame:
+    """The stored feature table; only the folders of the chosen months are read."""
+    table = spark.read.parquet(path).select(*FEATURE_TABLE_COLUMNS)
+    return table if months is None else table.where(F.col("FL_DATE_MONTH").isin(*months))

@@ -7,9 +7,11 @@ number of legs. Vertex and edge tables are ordinary DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.operators.ranking import with_running_total
+
 
 def route_edges(legs: DataFrame) -> DataFrame:
     """``(ORIGIN, DEST, WEIGHT)``: legs per directed pair with both ends present."""
@@ -24,14 +26,10 @@ def _ends(edges: DataFrame) -> DataFrame:
 
 def airport_codes(flights: DataFrame) -> DataFrame:
     """Sorted distinct non-null codes seen as origin or destination, with their
-    0-based position (the shared airport vocabulary).
-
-    The ranking window runs over distinct codes only, after a partial distinct.
-    """
+    0-based position (the shared airport vocabulary)."""
     codes = (flights.select(F.explode(F.array("ORIGIN", "DEST")).alias("code"))
                     .where(F.col("code").isNotNull()).distinct())
-    position = F.row_number().over(Window.orderBy("code")) - 1
-    return codes.select("code", position.cast("int").alias("idx"))
+    return with_running_total(codes, ["code"], "idx").withColumn("idx", F.col("idx").cast("int"))
 
 
 def airport_strength(edges: DataFrame) -> DataFrame:

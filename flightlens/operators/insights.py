@@ -8,12 +8,20 @@ airports and routes, not by the number of flights.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.operators.legs import ALL_CARRIERS, airport_states, with_carrier_name
+from flightlens.operators.legs import (
+    ALL_CARRIERS,
+    airport_states,
+    with_carrier_name,
+    with_origin_state,
+)
+from flightlens.operators.ranking import with_running_total
+from flightlens.operators.views import DELAY_CAUSES
 
 # Airport classes, from the most to the least prominent.
 MAJOR_INTERNATIONAL_HUB = "major international hub"
@@ -45,25 +53,33 @@ def temporal_deviation(temporal: DataFrame, by: Sequence[str] = ()) -> DataFrame
                       "max_abs_deviation", highlighted.alias("highlighted"))
 
 
-def classify_airports(stats: DataFrame, quantile: float = 0.75,
-                      by: Sequence[str] = ()) -> DataFrame:
+def traffic_threshold(stats: DataFrame, quantile: float) -> int | None:
+    """The traffic at 0-based index floor(q*n) of the ascending list of all airports.
+
+    Equal values are counted first; the value follows from the number of airports below it.
+    """
+    counts = stats.groupBy("total_traffic").agg(F.count("*").alias("_n"))
+    below = with_running_total(counts, ["total_traffic"], "_below", F.col("_n"))
+    total = below.agg(F.max(F.col("_below") + F.col("_n"))).first()[0] or 0
+    place = math.floor(total * quantile)
+    found = below.where(F.lit(place).between(F.col("_below"), F.col("_below") + F.col("_n") - 1)).first()
+    return found and found["total_traffic"]
+
+
+def classify_airports(stats: DataFrame, quantile: float = 0.75) -> DataFrame:
     """Hub and international classes of departure airports.
 
-    Hub: traffic at least the value at 0-based index floor(q*n) of the ascending
-    traffic list. International: the lower-cased name contains "international".
-    The traffic list spans the airports of one group (a few hundred values).
+    Hub: traffic at least :func:`traffic_threshold`. International: the lower-cased
+    name contains "international".
     """
-    w = Window.partitionBy(*by)
-    ranked = stats.withColumn("_traffic", F.sort_array(F.collect_list("total_traffic").over(w)))
-    idx = F.floor(F.size("_traffic") * F.lit(quantile)).cast("int")
-    ranked = ranked.withColumn("threshold", F.element_at("_traffic", idx + 1).cast("bigint"))
+    ranked = stats.withColumn("threshold", F.lit(traffic_threshold(stats, quantile)).cast("bigint"))
     is_hub = F.col("total_traffic") >= F.col("threshold")
     is_intl = F.coalesce(F.lower(F.col("airport_name")).contains("international"), F.lit(False))
     cls = (F.when(is_hub & is_intl, MAJOR_INTERNATIONAL_HUB)
             .when(is_hub, MAJOR_DOMESTIC_HUB)
             .when(is_intl, INTERNATIONAL_AIRPORT)
             .otherwise(REGIONAL_AIRPORT))
-    return ranked.select(*by, "airport_code", "total_traffic", "threshold",
+    return ranked.select("airport_code", "total_traffic", "threshold",
                          is_hub.alias("is_hub"), is_intl.alias("is_international"),
                          cls.alias("airport_class"))
 
@@ -263,3 +279,21 @@ def airport_views_nested(monthly: DataFrame, top_routes: DataFrame) -> DataFrame
     r = nest_by_key(top_routes, "airport_code", ["dest", "avg_dep_delay", "total_flights"],
                     ["rank"], "top_routes")
     return m.join(r, "airport_code", "full").select("airport_code", "monthly", "top_routes")
+
+
+def state_index(legs: DataFrame, airports: DataFrame) -> DataFrame:
+    """Origin states of the legs with their 0-based position in ascending order.
+
+    A state has two characters, so the ranking window spans 1,296 rows at most.
+    """
+    states = with_origin_state(legs.select("ORIGIN").distinct(), airports).select("state").distinct()
+    return states.select((F.row_number().over(Window.orderBy("state")) - 1).alias("position"), "state")
+
+
+def delay_causes_lookup(causes: DataFrame, carrier: str, month: int) -> DataFrame:
+    """The five causes of one carrier and month from the long cause view; zeros where there are none."""
+    every = causes.sparkSession.createDataFrame([(label,) for _, _, label in DELAY_CAUSES], "cause string")
+    found = slice_view(causes, carrier=carrier, month=month).select("cause", "volume", "delay")
+    return every.join(found, "cause", "left").select(
+        F.lit(carrier).alias("carrier"), F.lit(month).cast("int").alias("month"), "cause",
+        F.coalesce("volume", F.lit(0)).alias("volume"), F.coalesce("delay", F.lit(0.0)).alias("delay"))

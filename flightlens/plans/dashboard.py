@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from flightlens.operators import insights, views
 from flightlens.operators.legs import (
+    ALL_CARRIERS,
     active_legs,
     enrich_flights,
     with_carrier_name,
     with_day_of_week,
 )
 from flightlens.plans.tables import FlightTables
+from flightlens.session import stage_table
 from flightlens.sources.tables import FLIGHT_NAMES
 
 STATE = ("state",)
@@ -79,9 +81,38 @@ def airport_monthly_lookup(spark: SparkSession, folder: str, airport: str | None
     return monthly.where(F.col("airport_code") == F.lit(airport))
 
 
-def airport_top_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten most delayed destinations per airport among routes with 100+ delays."""
-    return views.airport_top_routes(FlightTables(spark, folder).active())
+def airport_top_routes(spark: SparkSession, folder: str, k: int = 10, min_flights: int = 100) -> DataFrame:
+    """The ``k`` most delayed destinations per airport among routes with enough delays."""
+    return views.airport_top_routes(FlightTables(spark, folder).active(), k=k, min_flights=min_flights)
+
+
+def airport_route_lookup(spark: SparkSession, folder: str, airport: str | None = None) -> DataFrame:
+    """One airport's most delayed destinations; by default the busiest origin's.
+
+    Only that airport's legs are ranked.
+    """
+    legs = FlightTables(spark, folder).active(stage=airport is None)
+    if airport is None:
+        busiest = insights.busiest_origin(legs).first()
+        airport = busiest and busiest["airport_code"]
+    return views.airport_top_routes(legs.where(F.col("ORIGIN") == F.lit(airport)))
+
+
+def delay_causes_lookup(spark: SparkSession, folder: str, carrier: str = ALL_CARRIERS,
+                        month: int | None = None) -> DataFrame:
+    """Delay causes of one carrier and month; by default of all carriers in the first month."""
+    t = FlightTables(spark, folder)
+    legs = t.active(stage=month is None)
+    if month is None:
+        month = legs.agg(F.min(F.month("FL_DATE"))).first()[0]
+    causes = views.delay_causes(legs.where(F.month("FL_DATE") == F.lit(month)), t.carriers())
+    return insights.delay_causes_lookup(views.delay_causes_long(causes), carrier, month)
+
+
+def state_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The origin states that have state views, in sorted order."""
+    t = FlightTables(spark, folder)
+    return insights.state_index(t.active(), t.airports())
 
 
 def airport_views_nested(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,12 +196,13 @@ def route_endpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_airports(spark: SparkSession, folder: str) -> DataFrame:
     """Hub and international classes of departure airports."""
-    return insights.classify_airports(airport_stats(spark, folder))
+    return insights.classify_airports(stage_table(airport_stats(spark, folder), "airport-stats"))
 
 
 def top_route_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """Summary of the five busiest drawable routes."""
     stats, routes = _airport_and_routes(spark, folder)
+    stats = stage_table(stats, "airport-stats")
     return insights.top_route_pattern(insights.route_endpoints(routes, stats),
                                       insights.classify_airports(stats))
 

@@ -465,3 +465,19 @@ SELECT state, key, bin, x, avg_dep_delay, count FROM bins
 UNION ALL
 SELECT state, key, bin, CAST(bin AS DOUBLE) AS x, avg_dep_delay, count FROM hours
 """
+
+AIRPORT_ROUTE_LOOKUP_SQL = ACTIVE_LEGS_CTE + "," + _BUSIEST_ORIGIN + ",\ntop_routes AS (" \
+    + AIRPORT_TOP_ROUTES_SQL + """)
+SELECT airport_code, dest, avg_dep_delay, total_flights, rank FROM top_routes
+WHERE airport_code = (SELECT code FROM busiest_origin)
+"""
+
+DELAY_CAUSES_LOOKUP_SQL = "WITH long AS (" + DELAY_CAUSES_LONG_SQL + """)
+SELECT carrier, month, cause, volume, delay FROM long
+WHERE carrier = 'All Carriers' AND month = (SELECT min(month) FROM long)
+"""
+
+STATE_INDEX_SQL = ACTIVE_LEGS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY state) - 1 AS INTEGER) AS position, state
+FROM (SELECT DISTINCT state FROM stated WHERE state IS NOT NULL)
+"""

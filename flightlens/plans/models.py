@@ -1,9 +1,9 @@
 """Model jobs over one data folder: encodings, fits, comparisons and scoring.
 
-Fitted pipelines are saved under ``<work folder>/models/<key>/<name>``, the
-key naming the data folder and the Spark application, and reused by later
-jobs of the same application (for example, request scoring loads the selected
-duration pipeline instead of refitting it).
+Fitted pipelines are saved under ``<work folder>/models/<key>/<name>``, the key
+naming the state of the flights table, and reused by later jobs and later
+applications (request scoring loads the selected duration pipeline instead of
+refitting it) until the flights change.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from flightlens.ml import explain, metrics, training
 from flightlens.ml.encoding import fit_ordinal_encoder, target_statistics
 from flightlens.operators import features
-from flightlens.operators.requests import scoring_features, validate_requests
+from flightlens.operators.requests import history_support, scoring_features, validate_requests
 from flightlens.plans.tables import FlightTables
-from flightlens.session import fresh_dir, stage_table, work_root
+from flightlens.session import fresh_dir, stage_table, table_path, work_root
 
 DURATION_TEST_FRACTION = 0.2
 LATE_TEST_FRACTION = 0.3
@@ -28,29 +29,46 @@ LATE_TEST_FRACTION = 0.3
 
 # --- model store -----------------------------------------------------------------------
 
+# Raised when a saved pipeline of an earlier release can no longer be loaded.
+STORE_FORMAT = 2
+
+
+def data_version(spark: SparkSession, folder: str) -> str:
+    """A digest of names, sizes and times of the flights files; no file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        table_path(folder, "flights")).select("path", "length", "modificationTime")
+    n, digest = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)"))).first()
+    return hashlib.sha1(f"{STORE_FORMAT}|{n}|{digest}".encode()).hexdigest()[:12]
+
+
 def model_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where the pipeline ``name`` fitted on ``folder`` is saved.
+    """Where the pipeline ``name`` fitted on the present flights of ``folder`` is saved."""
+    return f"{work_root(spark)}/models/{data_version(spark, folder)}/{name}"
 
-    The key includes the Spark application, so jobs of one application share
-    a fit (request scoring loads the selected regressor) while a new
-    application fits on the data as it is then, never on a stale model.
-    """
-    app = spark.sparkContext.applicationId
-    key = hashlib.sha1(f"{folder.rstrip('/')}|{app}".encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/models/{key}/{name}"
+
+def _saved(spark: SparkSession, path: str) -> bool:
+    """Whether a pipeline is saved at ``path``, complete with its last stage."""
+    try:
+        return not spark.read.text(f"{path}/_saved").isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a pipeline and then a mark that it is complete."""
+    model.write().overwrite().save(path)
+    spark.createDataFrame([("saved",)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/_saved")
 
 
 def fit_or_load(spark: SparkSession, folder: str, name: str,
                 fit: Callable[[], PipelineModel]) -> PipelineModel:
     """Load the saved pipeline ``name`` for this data, or fit and save it."""
     path = model_path(spark, folder, name)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        # Absent (or unreadable) under this name: fit it and save a fresh copy.
-        model = fit()
-    model.write().overwrite().save(path)
-    return model
+    if not _saved(spark, path):
+        save_model(spark, fit(), path)
+    return PipelineModel.load(path)
 
 
 # --- training rows ------------------------------------------------------------------------
@@ -171,7 +189,7 @@ def duration_model_selection(spark: SparkSession, folder: str) -> DataFrame:
         mae = metrics.duration_errors(scored).first()["mae"]
         results.append((kind, mae, model))
     best = min(range(len(results)), key=lambda i: (results[i][1], i))
-    results[best][2].write().overwrite().save(model_path(spark, folder, "duration-selected"))
+    save_model(spark, results[best][2], model_path(spark, folder, "duration-selected"))
     data = [(k, float(m), n_train, n_test, i == best) for i, (k, m, _) in enumerate(results)]
     return spark.createDataFrame(
         data, "model string, mae double, train_rows bigint, test_rows bigint, selected boolean")
@@ -179,10 +197,23 @@ def duration_model_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 def selected_duration_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved selected duration pipeline, selecting it first when needed."""
-    def select() -> PipelineModel:
-        duration_model_selection(spark, folder).collect()
-        return PipelineModel.load(model_path(spark, folder, "duration-selected"))
-    return fit_or_load(spark, folder, "duration-selected", select)
+    path = model_path(spark, folder, "duration-selected")
+    if not _saved(spark, path):
+        duration_model_selection(spark, folder)
+    return PipelineModel.load(path)
+
+
+def timetable_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted delay minutes and severity of every slot of the timetable, stored as a table.
+
+    The model scores each distinct combination of its inputs once, however many legs fly it.
+    """
+    slots = features.timetable_slots(FlightTables(spark, folder).current())
+    scored = metrics.with_severity(selected_duration_model(spark, folder).transform(slots))
+    return stage_table(scored.select(
+        F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest"), F.col("OP_CARRIER").alias("carrier"),
+        F.col("FL_DATE_MONTH").alias("month"), F.col("FL_DATE_DAY").alias("day_of_week"),
+        "dep_minutes", "flights", "delay_min", "category"), "timetable-forecast")
 
 
 def request_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,6 +221,12 @@ def request_validation(spark: SparkSession, folder: str) -> DataFrame:
     return validate_requests(FlightTables(spark, folder).requests())
 
 
+def request_history_support(spark: SparkSession, folder: str) -> DataFrame:
+    """Flown legs behind each valid request item: of its origin, destination, carrier and route."""
+    t = FlightTables(spark, folder)
+    return history_support(validate_requests(t.requests()), t.current())
+
+
 def duration_request_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Validate requests, predict delay minutes of valid items and band them."""
     model = selected_duration_model(spark, folder)
@@ -260,7 +297,7 @@ def late_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for kind in training.LATE_MODELS:
         model = late_model(spark, folder, kind, rows)
-        scored = training.score_late(model, _test(rows)).where(F.col("probability_late").isNotNull())
+        scored = training.score_late(model, _test(rows))
         scored = scored.select(F.col("DEP_DELAY_LABEL").alias("label"),
                                F.col("probability_late").alias("score"),
                                F.col("predicted_late").alias("predicted")).cache()
@@ -276,6 +313,29 @@ def late_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def late_model_roc_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC curve of each late-departure classifier over its whole holdout."""
+    rows = late_rows(spark, folder)
+    out = None
+    for kind in training.LATE_MODELS:
+        scored = training.score_late(late_model(spark, folder, kind, rows), _test(rows))
+        scored = stage_table(scored.select(F.col("DEP_DELAY_LABEL").alias("label"), F.col("probability_late").alias("score")), "late-scores")
+        curve = metrics.roc_curve(scored).select(F.lit(kind).alias("model"), "*")
+        out = curve if out is None else out.unionByName(curve)
+    return out.select("model", "point", "threshold", "tp", "fp", "tpr", "fpr")
+
+
+def duration_model_residual_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Error distribution of each delay regressor over its whole holdout."""
+    rows = duration_rows(spark, folder, require_time=False)
+    out = None
+    for kind in training.DURATION_MODELS:
+        model = fit_or_load(spark, folder, f"selection-{kind}", lambda k=kind: training.fit_duration_model(_train(rows), k))
+        scored = model.transform(_test(rows)).select(F.lit(kind).alias("model"), "DEP_DELAY", "prediction")
+        out = scored if out is None else out.unionByName(scored)
+    return metrics.residual_density(stage_table(out, "duration-scores"))
+
+
 def feature_importances_of(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
     out = None
     for kind in training.LATE_MODELS:
@@ -300,7 +360,7 @@ def late_scoring_rows(legs: DataFrame) -> DataFrame:
 def score_late_probability(model_path: str, legs: DataFrame) -> DataFrame:
     """Load a saved late-departure classifier and score current legs with it."""
     model = PipelineModel.load(model_path)
-    return training.score_late(model, late_scoring_rows(legs)).select(
+    return training.score_late(model, late_scoring_rows(legs), complete_only=True).select(
         "LEG_ID", "probability_late", "predicted_late")
 
 

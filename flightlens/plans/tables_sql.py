@@ -235,3 +235,33 @@ SELECT {", ".join(f"CAST({c} AS FLOAT) AS {c}" if c in DOUBLE_COLUMNS else c
                   for c in FLIGHT_NAMES)}
 FROM clean
 """
+
+_CHANGES = ",\n    ".join(
+    f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER leg THEN '{c}' END"
+    for c in FLIGHT_NAMES if c not in ("LEG_ID", "LOADED_AT"))
+
+FLIGHTS_VERSION_HISTORY_SQL = "WITH" + CLEAN_ROWS_CTE + f"""
+SELECT {_FLIGHT_LIST}, CAST(row_number() OVER leg AS INTEGER) AS version,
+  lead(LOADED_AT) OVER leg AS valid_to, lead(LOADED_AT) OVER leg IS NULL AS is_current,
+  CASE WHEN row_number() OVER leg = 1 THEN [] ELSE list_filter([
+    {_CHANGES}], lambda x: x IS NOT NULL) END AS changed_columns
+FROM (SELECT DISTINCT * FROM clean)
+WINDOW leg AS (PARTITION BY LEG_ID ORDER BY LOADED_AT)
+"""
+
+FLIGHT_CODE_CLEANUP_SQL = CURRENT_CTE + r""",
+cleaned AS (
+  SELECT LEG_ID, upper(regexp_replace(ORIGIN, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g')) AS o,
+         upper(regexp_replace(DEST, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g')) AS d FROM cur
+),
+known AS (SELECT IATA_CODE AS code FROM airports WHERE TYPE IS DISTINCT FROM 'closed' AND IATA_CODE IS NOT NULL),
+found AS (
+  SELECT LEG_ID, o, d, CASE WHEN o IN (SELECT code FROM known) THEN o END AS origin_code,
+         CASE WHEN d IN (SELECT code FROM known) THEN d END AS dest_code FROM cleaned
+)
+SELECT LEG_ID, origin_code, dest_code, origin_code IS NOT NULL AND dest_code IS NOT NULL AS accepted,
+  nullif(concat_ws('; ',
+    CASE WHEN origin_code IS NULL THEN CASE WHEN coalesce(o, '') = '' THEN 'origin is missing' ELSE 'origin is unknown' END END,
+    CASE WHEN dest_code IS NULL THEN CASE WHEN coalesce(d, '') = '' THEN 'dest is missing' ELSE 'dest is unknown' END END), '') AS reason
+FROM found
+"""

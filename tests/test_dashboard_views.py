@@ -36,6 +36,9 @@ CASES = [
     ("delay_causes_long", dashboard_sql.DELAY_CAUSES_LONG_SQL),
     ("airport_monthly_lookup", dashboard_sql.AIRPORT_MONTHLY_LOOKUP_SQL),
     ("routes_touching_airport", dashboard_sql.ROUTES_TOUCHING_AIRPORT_SQL),
+    ("airport_route_lookup", dashboard_sql.AIRPORT_ROUTE_LOOKUP_SQL),
+    ("delay_causes_lookup", dashboard_sql.DELAY_CAUSES_LOOKUP_SQL),
+    ("state_index", dashboard_sql.STATE_INDEX_SQL),
 ]
 
 

@@ -25,6 +25,9 @@ CASES = [
     (network.graph_size, tables_sql.GRAPH_SIZE_SQL),
     (models.target_encoding, tables_sql.TARGET_ENCODING_SQL),
     (models.ordinal_encoding, tables_sql.ORDINAL_ENCODING_SQL),
+    (features.feature_table_partitioned_by_month, tables_sql.FEATURE_TABLE_SQL),
+    (features.flights_version_history, tables_sql.FLIGHTS_VERSION_HISTORY_SQL),
+    (features.flight_code_cleanup, tables_sql.FLIGHT_CODE_CLEANUP_SQL),
 ]
 
 
