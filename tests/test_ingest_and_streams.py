@@ -123,6 +123,15 @@ def test_csv_columns_are_matched_by_each_files_header(spark):
     assert sorted(map(tuple, found)) == [(1, "JFK", "LAX"), (2, "JFK", "LAX")]
 
 
+def test_csv_file_without_a_required_column_is_an_error(spark):
+    path = fresh_dir(spark, "csv-missing-test")
+    options = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    _frame(spark, [_leg(1, 1)]).coalesce(1).write.options(**options).csv(path)
+    _frame(spark, [_leg(2, 1)]).drop("LEG_ID").coalesce(1).write.mode("append").options(**options).csv(path)
+    with pytest.raises(ValueError, match="LEG_ID"):
+        read_flights_csv(spark, path)
+
+
 def test_ingest_keeps_latest_version_and_is_idempotent(spark):
     path = fresh_dir(spark, "ingest-test")
     for batch in BATCHES:
