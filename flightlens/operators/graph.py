@@ -60,96 +60,74 @@ def graph_size(edges: DataFrame) -> DataFrame:
         F.count(F.when(F.col("pos") == 0, 1)).alias("routes"))
 
 
-def _transition(edges: DataFrame, weighted: bool) -> DataFrame:
-    """``(src, dst, p)`` with ``p`` the probability of following the edge."""
+def _transitions(edges: DataFrame, weighted: bool, slice_routes: int) -> DataFrame:
+    """``(src, slice, dst, p, dst_slices)`` with ``p`` the probability of following the route.
+
+    The routes out of a hub are dealt to slices of about ``slice_routes``, so that no
+    task has to join them all. ``dst_slices`` is the number of slices of the destination.
+    """
     mass = F.col("WEIGHT").cast("double") if weighted else F.lit(1.0)
     e = edges.select(F.col("ORIGIN").alias("src"), F.col("DEST").alias("dst"), mass.alias("_m"))
-    out = e.groupBy("src").agg(F.sum("_m").alias("_out"))
-    return e.join(out, "src").select("src", "dst", (F.col("_m") / F.col("_out")).alias("p"))
-
+    out = e.groupBy("src").agg(F.sum("_m").alias("_out"),
+                               F.ceil(F.count("*") / F.lit(slice_routes)).cast("int").alias("slices"))
+    slices = out.select(F.col("src").alias("dst"), F.col("slices").alias("dst_slices"))
+    return e.join(out, "src").join(slices, "dst", "left").select(
+        "src", F.pmod(F.xxhash64("dst"), "slices").cast("int").alias("slice"), "dst",
+        (F.col("_m") / F.col("_out")).alias("p"), F.coalesce("dst_slices", F.lit(1)).alias("dst_slices"))
 
-def _two_step_operator(trans: DataFrame, damping: float) -> DataFrame:
-    """Rows ``(src, dst, p)`` of the affine map applying two rounds at once.
 
-    One round is ``y'_v = 1 + d * sum_{u->v} p_uv * y_u``. Two rounds give
-    ``y''_w = c_w + sum_u q_uw * y_u`` with ``q_uw = d^2 * sum_v p_uv * p_vw``
-    (a join of the transitions on the middle vertex, at most one row per
-    vertex pair) and ``c_w = 1 + d * sum_{v->w} p_vw``. The constant is stored
-    as a row with a NULL source, which matches no rank and so counts once.
-    """
-    a = trans.select(F.col("src"), F.col("dst").alias("_mid"), F.col("p").alias("_pa"))
-    b = trans.select(F.col("src").alias("_mid"), F.col("dst"), F.col("p").alias("_pb"))
-    q = (a.join(b, "_mid")
-          .groupBy("src", "dst")
-          .agg((F.lit(damping * damping) * F.sum(F.col("_pa") * F.col("_pb"))).alias("p")))
-    c = (trans.groupBy("dst")
-              .agg((F.lit(1.0) + F.lit(damping) * F.sum("p")).alias("p"))
-              .select(F.lit(None).cast("string").alias("src"), "dst", "p"))
-    return q.unionByName(c)
-
-
-def _pagerank_step(operator: DataFrame, y: DataFrame) -> DataFrame:
-    """``y'' = c + Q y`` over vertices with in-edges; absent sources hold 1.
-
-    The rank vector is joined by a shuffle (never broadcast), so a chain of
-    steps is one plan with one exchange per step and no job per step.
-    """
-    src = y.select(F.col("airport").alias("src"), F.col("y").alias("_y"))
-    return (operator.join(src.hint("shuffle_hash"), "src", "left")
-                    .groupBy(F.col("dst").alias("airport"))
-                    .agg(F.sum(F.col("p") * F.coalesce(F.col("_y"), F.lit(1.0))).alias("y")))
+def _pagerank_round(transitions: DataFrame, y: DataFrame, damping: float) -> DataFrame:
+    """``y'_v = 1 + d * sum_{u->v} p_uv * y_u`` over vertices with in-edges; absent sources hold 1."""
+    sources = y.select(F.col("airport").alias("src"), F.col("y").alias("_y"),
+                       F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    return (transitions.join(sources.hint("shuffle_hash"), ["src", "slice"], "left")
+                       .groupBy(F.col("dst").alias("airport"))
+                       .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("p") * F.coalesce(F.col("_y"), F.lit(1.0)))).alias("y"),
+                            F.first("dst_slices").alias("slices")))
 
 
 def airport_pagerank(edges: DataFrame, weighted: bool = False, damping: float = 0.85,
-                     tol: float = 1e-4, max_iter: int = 2000,
-                     steps_per_checkpoint: int = 8) -> DataFrame:
+                     tol: float = 1e-4, max_iter: int = 2000, rounds_per_checkpoint: int = 6,
+                     slice_routes: int = 100_000) -> DataFrame:
     """PageRank with uniform teleport and uniform redistribution of dangling mass.
 
     With both of those uniform, the rank vector is proportional to the solution
     of ``y = 1 + d * P^T y`` over the plain edge transitions (dangling vertices
     simply pass nothing on), so no round needs a global dangling total. A
     vertex without in-edges keeps ``y = 1``; the iterated table holds only
-    vertices with in-edges. Each step applies two rounds through the exact
-    two-step operator, which halves the number of shuffles.
-
-    Steps are chained lazily, ``steps_per_checkpoint`` per job. The last step
-    of a chunk is joined with the one before it (the shared sub-plan's exchange
-    is reused) to get the L1 change, and the vector is checkpointed to the
-    shared folder, cutting the lineage. A step contracts by ``d^2`` in L1 and
-    every ``y`` is at least 1, so stopping when ``d^2/(1-d^2) * change <= tol``
-    bounds each vertex's relative error by about ``tol``. The result is
-    ``y / sum(y)`` over all vertices. Fails when ``max_iter`` rounds do not
-    converge.
+    vertices with in-edges, and no table has more rows than there are routes.
+
+    The first vector spreads the total of the solution in proportion to what
+    flows in from equal sources. That leaves only differences between airports
+    to settle, which die out faster than the total would.
+
+    Rounds are chained lazily, ``rounds_per_checkpoint`` per job. The last round
+    of a chunk is joined with the one before it to get the L1 change, and the
+    vector is checkpointed to the shared folder, cutting the lineage. A round
+    contracts by ``d`` in L1 and every ``y`` is at least 1, so stopping when
+    ``d/(1-d) * change <= tol`` bounds each vertex's relative error by ``tol``.
+    The result is ``y / sum(y)`` over all vertices. Fails when ``max_iter``
+    rounds do not converge.
     """
-    edges = edges.select("ORIGIN", "DEST", "WEIGHT").checkpoint(eager=True)
-    trans = _transition(edges, weighted)
-    operator = _two_step_operator(trans, damping).checkpoint(eager=True)
-    vertices = _ends(edges).select("airport").distinct()
-    y = (trans.select(F.col("dst").alias("airport")).distinct()
-              .select("airport", F.lit(1.0).alias("y")).checkpoint(eager=True))
-    contraction = damping * damping
-    bound = contraction / (1.0 - contraction)
-    done = 0
+    transitions = _transitions(edges.select("ORIGIN", "DEST", "WEIGHT").checkpoint(), weighted, slice_routes).checkpoint()
+    vertices = transitions.select(F.explode(F.array("src", "dst")).alias("airport")).distinct().checkpoint()
+    inflow = transitions.groupBy(F.col("dst").alias("airport")).agg(F.sum("p").alias("_in"), F.first("dst_slices").alias("slices"))
+    total = transitions.agg(F.sum("p")).first()[0] or 1.0
+    share = damping / (1.0 - damping) * vertices.count() / total
+    y = inflow.select("airport", (F.lit(1.0) + F.lit(share) * F.col("_in")).alias("y"), "slices")
+    done, bound = 0, damping / (1.0 - damping)
     while True:
         if done >= max_iter:
             raise RuntimeError(f"PageRank did not converge within {max_iter} rounds")
-        prev = y
-        for _ in range(steps_per_checkpoint - 1):
-            prev = _pagerank_step(operator, prev)
-        nxt = _pagerank_step(operator, prev)
-        done += 2 * steps_per_checkpoint
-        old = prev.select("airport", F.col("y").alias("_old"))
-        nxt = (nxt.join(old, "airport", "left")
-                  .select("airport", "y",
-                          F.abs(F.col("y") - F.coalesce(F.col("_old"), F.lit(1.0)))
-                          .alias("_change"))
-                  .checkpoint(eager=True))
-        change = nxt.agg(F.sum("_change")).first()[0] or 0.0
-        y = nxt.select("airport", "y")
-        if bound * change <= tol:
+        for _ in range(rounds_per_checkpoint - 1):
+            y = _pagerank_round(transitions, y, damping)
+        old = y.select("airport", F.col("y").alias("_old"))
+        y = (_pagerank_round(transitions, y, damping).join(old, "airport")
+             .select("airport", "y", "slices", F.abs(F.col("y") - F.col("_old")).alias("_change")).checkpoint())
+        done += rounds_per_checkpoint
+        if bound * (y.agg(F.sum("_change")).first()[0] or 0.0) <= tol:
             break
     full = (vertices.join(y, "airport", "left")
-                    .select("airport", F.coalesce(F.col("y"), F.lit(1.0)).alias("y"))
-                    .checkpoint(eager=True))
+                    .select("airport", F.coalesce(F.col("y"), F.lit(1.0)).alias("y")).checkpoint())
     total = full.agg(F.sum("y")).first()[0] or 1.0
     return full.select("airport", (F.col("y") / F.lit(total)).alias("pagerank"))

@@ -8,7 +8,6 @@ airports and routes, not by the number of flights.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +19,7 @@ from flightlens.operators.legs import (
     with_carrier_name,
     with_origin_state,
 )
-from flightlens.operators.ranking import with_running_total
+from flightlens.operators.ranking import value_at
 from flightlens.operators.views import DELAY_CAUSES
 
 # Airport classes, from the most to the least prominent.
@@ -53,26 +52,13 @@ def temporal_deviation(temporal: DataFrame, by: Sequence[str] = ()) -> DataFrame
                       "max_abs_deviation", highlighted.alias("highlighted"))
 
 
-def traffic_threshold(stats: DataFrame, quantile: float) -> int | None:
-    """The traffic at 0-based index floor(q*n) of the ascending list of all airports.
-
-    Equal values are counted first; the value follows from the number of airports below it.
-    """
-    counts = stats.groupBy("total_traffic").agg(F.count("*").alias("_n"))
-    below = with_running_total(counts, ["total_traffic"], "_below", F.col("_n"))
-    total = below.agg(F.max(F.col("_below") + F.col("_n"))).first()[0] or 0
-    place = math.floor(total * quantile)
-    found = below.where(F.lit(place).between(F.col("_below"), F.col("_below") + F.col("_n") - 1)).first()
-    return found and found["total_traffic"]
-
-
 def classify_airports(stats: DataFrame, quantile: float = 0.75) -> DataFrame:
     """Hub and international classes of departure airports.
 
-    Hub: traffic at least :func:`traffic_threshold`. International: the lower-cased
-    name contains "international".
+    Hub: traffic at least the value at 0-based index floor(q*n) of the ascending
+    traffic list. International: the lower-cased name contains "international".
     """
-    ranked = stats.withColumn("threshold", F.lit(traffic_threshold(stats, quantile)).cast("bigint"))
+    ranked = stats.withColumn("threshold", F.lit(value_at(stats, "total_traffic", quantile)).cast("bigint"))
     is_hub = F.col("total_traffic") >= F.col("threshold")
     is_intl = F.coalesce(F.lower(F.col("airport_name")).contains("international"), F.lit(False))
     cls = (F.when(is_hub & is_intl, MAJOR_INTERNATIONAL_HUB)

@@ -165,10 +165,10 @@ def explain_duration_model(spark: SparkSession, folder: str, model: PipelineMode
     target = 2 * spark.sparkContext.defaultParallelism
     if encoded.rdd.getNumPartitions() < target:
         encoded = encoded.repartition(target)
-    paths = explain.ensemble_paths(spark, model.stages[-1], len(training.DURATION_FEATURES),
-                                   fresh_dir(spark, "tree-nodes"))
-    out = stage_table(explain.explain_rows(encoded, paths, "LEG_ID", training.DURATION_FEATURES),
-                      "duration-explanations")
+    groups = explain.ensemble_paths(spark, model.stages[-1], len(training.DURATION_FEATURES),
+                                    fresh_dir(spark, "tree-nodes"))
+    out = stage_table(explain.explain_ensemble(encoded, groups, "LEG_ID", training.DURATION_FEATURES,
+                                               fresh_dir(spark, "partial-explanations")), "duration-explanations")
     (explain.explanation_summary(out).write.mode("overwrite")
         .parquet(model_path(spark, folder, "duration-explanation-summary")))
     return out

@@ -107,7 +107,7 @@ def test_shapley_values_match_subset_enumeration(spark):
         spark.createDataFrame(pdf))
     model = GBTRegressor(maxIter=4, maxDepth=3, stepSize=0.3, labelCol="y", seed=1).fit(data)
     folder = fresh_dir(spark, "shap-test")
-    paths = explain.ensemble_paths(spark, model, 4, folder)
+    [paths] = explain.ensemble_paths(spark, model, 4, folder)
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
     trees: dict[int, dict] = {}
     for r in nodes:
@@ -133,12 +133,13 @@ def test_explain_rows_runs_distributed_and_adds_up(spark):
     df = VectorAssembler(inputCols=["p", "q", "r"], outputCol="features").transform(
         spark.createDataFrame(pdf))
     model = GBTRegressor(maxIter=3, maxDepth=2, labelCol="y").fit(df)
-    paths = explain.ensemble_paths(spark, model, 3, fresh_dir(spark, "shap-test"))
-    out = explain.explain_rows(df.repartition(4), paths, "LEG_ID", ["p", "q", "r"])
-    phi = out.groupBy("LEG_ID").sum("phi").toPandas().set_index("LEG_ID")["sum(phi)"]
+    # So few nodes at a time that every tree is a group of its own.
+    groups = list(explain.ensemble_paths(spark, model, 3, fresh_dir(spark, "shap-test"), group_nodes=5))
+    assert len(groups) == 3
+    out = explain.explain_ensemble(df.repartition(4), groups, "LEG_ID", ["p", "q", "r"], fresh_dir(spark, "shap-parts"))
+    sums = out.groupBy("LEG_ID").agg({"phi": "sum", "base_value": "first"}).toPandas().set_index("LEG_ID").sort_index()
     preds = model.transform(df).select("LEG_ID", "prediction").toPandas().set_index("LEG_ID")
-    np.testing.assert_allclose(phi.sort_index() + paths.base_value,
-                               preds["prediction"].sort_index(), rtol=1e-9, atol=1e-9)
+    np.testing.assert_allclose(sums["sum(phi)"] + sums["first(base_value)"], preds["prediction"].sort_index(), rtol=1e-9, atol=1e-9)
     assert out.count() == 200 * 3
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlens.ml import encoding
-from flightlens.operators import insights, ranking, requests
+from flightlens.operators import ranking, requests
 from flightlens.plans import dashboard, features, models
 from flightlens.plans.tables import FlightTables
 from flightlens.session import fresh_dir
@@ -58,10 +58,10 @@ def test_running_totals_equal_plain_sums(spark):
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 4, 5, 9, 40])
-def test_traffic_threshold_is_the_value_at_its_place(spark, n):
+def test_value_at_a_quantile_is_that_of_the_sorted_list(spark, n):
     traffic = [i * 37 % 11 for i in range(n)]
     stats = spark.createDataFrame([(v,) for v in traffic], "total_traffic bigint")
-    assert insights.traffic_threshold(stats, 0.75) == sorted(traffic)[int(n * 0.75)]
+    assert ranking.value_at(stats, "total_traffic", 0.75) == sorted(traffic)[int(n * 0.75)]
 
 
 def test_encoders_take_very_many_codes(spark, tmp_path):
