@@ -7,7 +7,7 @@ fitted on the scaled features.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlens.llm.arrays import lower_ascii, utf8
+from flightlens.session import stage_table
 
 BITS = 18
 SIZES = (4, 6)
-#: About so many labelled rows are fitted, chosen by a hash of their key.
+#: So many labelled rows are fitted at most.
 FITTED_ROWS = 4_000
 
 
@@ -42,18 +43,24 @@ def _rows(column: pa.Array) -> Iterator[np.ndarray]:
         yield grams(data[a:b])
 
 
-def fit(rows: list[np.ndarray], toxic: np.ndarray, rounds: int = 150, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
+def informative(rows: Iterable[tuple[np.ndarray, int]]) -> np.ndarray:
+    """Log-count ratio of every feature between toxic and other texts; zero for rare and for indifferent ones."""
+    counts, texts = np.zeros((2, 1 << BITS)), np.zeros(2)
+    for features, toxic in rows:
+        counts[toxic, features] += 1
+        texts[toxic] += 1
+    ratio = np.log((counts[1] + 1) / (texts[1] + 2)) - np.log((counts[0] + 1) / (texts[0] + 2))
+    ratio[(counts.sum(axis=0) < 3) | (np.abs(ratio) <= 0.7)] = 0
+    return ratio
+
+
+def fit(rows: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, rounds: int = 150, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
     """Weights of all features and an intercept, from each text's distinct features and its label."""
-    features = np.concatenate([*rows, np.zeros(0, np.int32)])
-    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
-    y, n = toxic.astype(float), 1 << BITS
+    y, n = toxic.astype(float), len(ratio)
     if not 0 < y.sum() < len(y):
         return np.zeros(n), -4.0 if not y.sum() else 4.0
-    ones, all_ = np.bincount(features[toxic[owner] == 1], minlength=n), np.bincount(features, minlength=n)
-    ratio = np.log((ones + 1) / (y.sum() + 2)) - np.log((all_ - ones + 1) / (len(y) - y.sum() + 2))
-    ratio[all_ < 3] = 0
-    kept = (np.abs(ratio) > 0.7)[features]
-    features, owner = features[kept], owner[kept]
+    features = np.concatenate(rows)
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
     weight, bias, scale = np.zeros(n), float(np.log(y.mean() / (1 - y.mean()))), np.full(n, 1e-8)
     scale_bias = 1e-8
     for _ in range(rounds):
@@ -68,18 +75,29 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, rounds: int = 150, penalty: f
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           fitted_rows: int = FITTED_ROWS) -> tuple[np.ndarray, float]:
-    """Fits the classifier on about ``fitted_rows`` of the labelled documents; null labels are left out."""
+    """Fits the classifier on ``fitted_rows`` labelled documents, or all if there are fewer.
+
+    They are those with the least hash of their key, so the choice is fixed. Rows without a key or label are
+    left out. If all labels are equal or there are none, every text gets the same score.
+    """
     labels = labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key), F.col(label).cast("int").alias("label"))
-    share = max(1, -(-labels.count() // fitted_rows))
-    chosen = labels.filter(F.pmod(F.xxhash64(key), F.lit(share)) == 0)
+    chosen = labels.orderBy(F.xxhash64(key), key, "label").limit(fitted_rows)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.unique(g).astype("<i4").tobytes() for g in _rows(batch.column(1))], pa.binary())],
                                              names=["label", "features"])
 
-    rows = docs.select(key, text).join(F.broadcast(chosen), key).select("label", text).mapInArrow(distinct, "label int, features binary").collect()
-    return fit([np.frombuffer(r["features"], "<i4") for r in rows], np.array([r["label"] for r in rows]))
+    found = docs.select(key, text).join(F.broadcast(chosen), key).select("label", text).mapInArrow(distinct, "label int, features binary")
+    sample = stage_table(found, "labelled-features")
+
+    def rows() -> Iterator[tuple[np.ndarray, int]]:
+        """One partition after another, so that the driver never holds the features of all texts."""
+        return ((np.frombuffer(r["features"], "<i4"), int(r["label"] > 0)) for r in sample.toLocalIterator())
+
+    ratio = informative(rows())
+    kept = [(features[ratio[features] != 0], toxic) for features, toxic in rows()]
+    return fit([features for features, _ in kept], np.array([toxic for _, toxic in kept]), ratio)
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], key: str = "doc_id", text: str = "text") -> DataFrame:
