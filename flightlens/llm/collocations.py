@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,11 +150,12 @@ def word_keys(docs: DataFrame, lang: str, text: str) -> DataFrame:
     return docs.select(lang, text).mapInArrow(count, BLOCKS)
 
 
-def count_words(docs: DataFrame, lang: str, text: str, frequent: FrequentPhrases) -> DataFrame:
-    """``lang``, ``key``, ``id``, ``word`` and count ``n`` of frequent words; rows without an id have the count of all words.
+def count_words(docs: DataFrame, lang: str, text: str, frequent: FrequentPhrases, least: int) -> DataFrame:
+    """``lang``, ``id``, ``word`` and count ``n`` of all words that occur ``least`` times; id 0 has the count of all words.
 
-    ``other`` differs from ``word`` where two words have the same id.
+    Counts travel in blocks of many words. Two words with one id are an error.
     """
+    buckets = _buckets(docs, text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,17 +166,34 @@ def count_words(docs: DataFrame, lang: str, text: str, frequent: FrequentPhrases
                 at, keys, n = tally(marks[code], [ids])
                 kept = frequent.contain(keys)
                 at, keys, n = at[kept], keys[kept], n[kept]
-                raw, total = data.tobytes(), np.bincount(code, minlength=len(names))
-                used = np.flatnonzero(total)
+                total = np.bincount(code, minlength=len(names))
+                used, raw = np.flatnonzero(total), data.tobytes()
+                place = np.append(code[at].astype(np.int64) * buckets + _bucket(keys, buckets).astype(np.int64), used * buckets)
+                order = np.argsort(place, kind="stable")
+                rows = np.column_stack([np.append(ids[at].view(np.int64), 0 * used), np.append(n, total[used])])[order]
+                found = pa.array([raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())] + [b""] * len(used), pa.binary()).cast(pa.string())
+                place = place[order]
+                edge = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([names[c] for c in code[at]] + [names[c] for c in used], pa.string()),
-                    pa.array(np.append(keys.view(np.int64), np.zeros(len(used), np.int64))),
-                    pa.concat_arrays([pa.array(ids[at].view(np.int64)), pa.nulls(len(used), pa.int64())]),
-                    pa.concat_arrays([pa.array([raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())], pa.binary()).cast(pa.string()), pa.nulls(len(used), pa.string())]),
-                    pa.array(np.append(n, total[used]), pa.int64())], names=["lang", "key", "id", "word", "n"])
+                    pa.array([names[c] for c in place[edge] // buckets], pa.string()), pa.array((place[edge] % buckets).astype(np.int32)),
+                    pa.array([r.tobytes() for r in np.split(rows, edge[1:])], pa.binary()),
+                    pa.ListArray.from_arrays(np.append(edge, len(place)).astype(np.int32), found.take(pa.array(order)))], names=["lang", "bucket", "counts", "words"])
 
-    counted = docs.select(lang, text).mapInArrow(count, "lang string, key long, id long, word string, n long")
-    return counted.groupBy("lang", "key", "id").agg(F.sum("n").alias("n"), F.min("word").alias("word"), F.max("word").alias("other"))
+    def merge(blocks: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.int64).reshape(-1, 2)
+        order = np.argsort(rows[:, 0])
+        ids, found = rows[order, 0], pa.chunked_array(c.flatten() for c in blocks["words"].chunks).take(pa.array(order))
+        fresh = np.append(True, ids[1:] != ids[:-1])
+        if (~fresh[1:] & np.asarray(pc.not_equal(found.slice(1).combine_chunks(), found.slice(0, len(found) - 1).combine_chunks()))).any():
+            raise ValueError("two words have the same 64-bit id")
+        at = np.flatnonzero(fresh)
+        total = np.add.reduceat(rows[order, 1], at)
+        kept = (total >= least) | (ids[at] == 0)
+        return pa.table({"lang": pa.array([blocks["lang"][0].as_py()] * int(kept.sum()), pa.string()), "id": ids[at][kept],
+                         "word": found.take(pa.array(at[kept])), "n": total[kept]})
+
+    counted = docs.select(lang, text).mapInArrow(count, "lang string, bucket int, counts binary, words array<string>")
+    return counted.groupBy("lang", "bucket").applyInArrow(merge, "lang string, id long, word string, n long")
 
 
 def _stretches(ids: np.ndarray, kept: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -300,20 +319,18 @@ def next_relation(relation: DataFrame, size: int, frequent: FrequentPhrases) ->
 def frequent_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = 100, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times, and the words.
 
-    Phrases have ``lang``, ``words`` (ids) and ``n``; words have ``lang``, ``id`` (null: all words), ``word`` and ``n``.
+    Phrases have ``lang``, ``words`` (ids) and ``n``; words have ``lang``, ``id`` (0: all words), ``word`` and ``n``.
     """
     frequent = FrequentPhrases(frequent_keys(word_keys(docs, lang, text), least))
-    vocabulary = stage_table(count_words(docs, lang, text, frequent).filter(F.col("id").isNull() | (F.col("n") >= least)), "frequent-words")
-    if vocabulary.filter(F.col("word") != F.col("other")).head(1):
-        raise ValueError("two words have the same 64-bit id")
-    found = [vocabulary.filter("id is not null").select("lang", F.array("id").alias("words"), "n")]
+    vocabulary = stage_table(count_words(docs, lang, text, frequent, least), "frequent-words")
+    found = [vocabulary.filter("id <> 0").select("lang", F.array("id").alias("words"), "n")]
     relation = stage_table(word_relation(docs, lang, text, frequent), "occurrences", "zstd")
     for size in range(2, longest + 1):
         frequent = FrequentPhrases(frequent_keys(relation_keys(relation, size), least))
         found.append(stage_table(count_phrases(relation, size, frequent, least), "frequent-phrases"))
         if size < longest:
             relation = stage_table(next_relation(relation, size, frequent), "occurrences", "zstd")
-    return reduce(DataFrame.unionByName, found), vocabulary.drop("key", "other")
+    return reduce(DataFrame.unionByName, found), vocabulary
 
 
 def score_phrases(phrases: DataFrame, totals: DataFrame) -> DataFrame:
@@ -349,7 +366,7 @@ def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", least:
     may have any length, and other columns don't matter. Without frequent phrases the result is empty.
     """
     phrases, vocabulary = frequent_phrases(docs, lang, text, least, longest)
-    scored = stage_table(without_parts(stage_table(score_phrases(phrases, vocabulary.filter("id is null")), "scored-phrases")), "phrases")
+    scored = stage_table(without_parts(stage_table(score_phrases(phrases, vocabulary.filter("id = 0")), "scored-phrases")), "phrases")
     # Ties stay until the phrases' texts are known.
     order = [F.desc("score"), F.desc("a")]
     leading = scored.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("place") <= top).drop("place")
