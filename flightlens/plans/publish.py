@@ -27,6 +27,8 @@ from flightlens.session import fresh_dir, stage_table
 from flightlens.sources.files import json_safe, write_view_json
 
 STATE = ("state",)
+STATE_VIEWS = ("state_carrier_delays", "state_temporal_delays", "state_airport_stats",
+               "state_busiest_routes", "state_delay_causes", "state_departure_time_bins")
 
 
 def national_views(legs: DataFrame, airports: DataFrame, carriers: DataFrame) -> dict[str, DataFrame]:
@@ -72,7 +74,8 @@ def publish_views(spark: SparkSession, folder: str, out: str,
                   skip_states: bool = False) -> DataFrame:
     """Write all dashboard views under ``out``; return ``(view, state, rows)``.
 
-    Any failing view, national or per state, fails the job.
+    Any failing view, national or per state, fails the job. With ``skip_states``
+    the state views are left empty, whatever an earlier run wrote.
     """
     t = FlightTables(spark, folder)
     airports, carriers = t.airports(), t.carriers()
@@ -84,7 +87,12 @@ def publish_views(spark: SparkSession, folder: str, out: str,
         # computes the view parallel and moves only its small result.
         write_view_json(view.repartition(1), path)
         written.append((name, path, False))
-    if not skip_states:
+    if skip_states:
+        # State files of an earlier run would no longer match the national views.
+        none = spark.createDataFrame([], "state string")
+        for name in (*STATE_VIEWS, "index"):
+            none.write.mode("overwrite").json(f"{out}/states/{name}")
+    else:
         state_legs = stage_table(with_origin_state(legs, airports), "state-legs")
         for name, view in state_views(state_legs, airports, carriers).items():
             path = f"{out}/states/{name}"

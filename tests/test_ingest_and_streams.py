@@ -214,3 +214,12 @@ def test_publish_keeps_null_fields(spark, published):
     assert line is not None
     record = json.loads(line["value"])
     assert len(record) == 10
+
+
+def test_publishing_without_states_leaves_no_old_state_files(spark, sf0001):
+    out = fresh_dir(spark, "publish-again-test")
+    old = f"{out}/states/state_carrier_delays/state=TX"
+    spark.createDataFrame([("old",)], "carrier string").write.json(old)
+    manifest = publish.publish_views(spark, sf0001, out, skip_states=True)
+    assert manifest.where("state is not null").isEmpty()
+    assert not os.path.exists(old)
