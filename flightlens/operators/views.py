@@ -299,3 +299,19 @@ def departure_time_view(legs: DataFrame, by: Sequence[str] = (), n_bins: int = 5
         *by, F.lit("hour").alias("key"), F.col("x").alias("bin"),
         F.col("x").cast("double").alias("x"), "avg_dep_delay", "count")
     return bins.unionByName(hours)
+
+
+def airport_disruption_days(legs: DataFrame, days: int = 28, threshold: float = LATE_THRESHOLD) -> DataFrame:
+    """Cancelled and late departures of each airport and day beside its usual level.
+
+    ``expected`` applies the disrupted share of the airport's legs on the ``days``
+    days before to the day's legs; NULL when it had none. The window runs over one
+    row per airport and day, never over legs.
+    """
+    cancelled = F.col("CANCELLED").eqNullSafe(F.lit(1.0))
+    daily = (legs.where(F.col("ORIGIN").isNotNull())
+                 .groupBy(F.col("ORIGIN").alias("airport_code"), F.col("FL_DATE").alias("fl_date"))
+                 .agg(F.count("*").alias("legs"), F.count(F.when(cancelled, 1)).alias("cancelled"),
+                      F.count(F.when(cancelled | (F.col("DEP_DELAY") > threshold), 1)).alias("disrupted")))
+    before = Window.partitionBy("airport_code").orderBy(F.unix_date("fl_date")).rangeBetween(-days, -1)
+    return daily.withColumn("expected", F.col("legs") * F.sum("disrupted").over(before) / F.sum("legs").over(before))

@@ -218,6 +218,11 @@ def leaderboard_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return insights.leaderboard_ranges(insights.airport_leaderboards(stats), stats)
 
 
+def airport_disruption_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Disrupted departures per airport and day against the level of the 28 days before."""
+    return views.airport_disruption_days(FlightTables(spark, folder).current())
+
+
 # Per origin state ----------------------------------------------------------
 
 def state_carrier_delays(spark: SparkSession, folder: str) -> DataFrame:

@@ -481,3 +481,17 @@ STATE_INDEX_SQL = ACTIVE_LEGS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY state) - 1 AS INTEGER) AS position, state
 FROM (SELECT DISTINCT state FROM stated WHERE state IS NOT NULL)
 """
+
+AIRPORT_DISRUPTION_DAYS_SQL = "WITH" + CURRENT_LEGS_CTE + """,
+daily AS (
+  SELECT ORIGIN AS airport_code, FL_DATE AS fl_date, count(*) AS legs,
+         count(*) FILTER (CANCELLED = 1) AS cancelled,
+         count(*) FILTER (CANCELLED = 1 OR DEP_DELAY > 10) AS disrupted
+  FROM cur WHERE ORIGIN IS NOT NULL GROUP BY 1, 2
+)
+SELECT airport_code, fl_date, legs, cancelled, disrupted,
+       legs * sum(disrupted) OVER before / sum(legs) OVER before AS expected
+FROM daily
+WINDOW before AS (PARTITION BY airport_code ORDER BY fl_date
+                  RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+"""

@@ -39,6 +39,7 @@ CASES = [
     ("airport_route_lookup", dashboard_sql.AIRPORT_ROUTE_LOOKUP_SQL),
     ("delay_causes_lookup", dashboard_sql.DELAY_CAUSES_LOOKUP_SQL),
     ("state_index", dashboard_sql.STATE_INDEX_SQL),
+    ("airport_disruption_days", dashboard_sql.AIRPORT_DISRUPTION_DAYS_SQL),
 ]
 
 
