@@ -34,8 +34,13 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("MIT", "MIT License"),
 )
+#: Licences whose machine-readable tags are known: a tag is a notice of its own.
+TAGGED = ("0BSD", "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC",
+          "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense")
+TAGS = tuple((name, f"SPDX-License-Identifier: {name}") for name in TAGGED)
 #: Notices with fewer words are titles: they match whole lines only, as running text mentions them too.
 LEAST_RUN = 4
 #: Words that ordinary text is full of.
@@ -43,8 +48,8 @@ COMMON = frozenset("a an and any are as at by can charge either following for fo
 TERM = "[a-z0-9.]*[a-z0-9]"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 #: A comment that a file begins with.
-HEADER = r"^\s*+(?:(?:#|//|--|;|%)[^\n]*+\s*+(?:[#/;%-][^\n]*+\s*+){0,1000}+|/\*(?s:.*?)\*/|<!--(?s:.*?)-->|\"\"\"(?s:.*?)\"\"\")"
-WEIGHTS = "array<struct<template:int,licence:string,term:string,weight:double,idf:double>>"
+HEADER = r"^\s*+(?:(?:#|//|--|;|%)[^\n]*+\s*+(?:[#/;%-][^\n]*+\s*+)*+|/\*(?s:.*?)\*/|<!--(?s:.*?)-->|\"\"\"(?s:.*?)\"\"\")"
+WEIGHTS = "array<struct<term:string,idf:double,weights:array<double>>>"
 
 
 def full_texts() -> list[tuple[str, str]]:
@@ -70,12 +75,12 @@ def template_weights(templates=TEMPLATES) -> list[tuple[int, str, str, float, fl
 def deciding_terms(weights: list[tuple], threshold: float) -> list[str]:
     """Terms of which any line that reaches ``threshold`` has at least one: without them too little weight is left.
 
-    Common words come last, and of terms with equal weight long ones first.
+    Common words come last, the longest of them first; of other terms with equal weight long ones come first.
     """
     chosen: set[str] = set()
     for number in {row[0] for row in weights}:
         left = 1.0
-        for _, _, term, weight, _ in sorted((r for r in weights if r[0] == number), key=lambda r: (r[2] in COMMON, -round(r[3], 9), -len(r[2]))):
+        for _, _, term, weight, _ in sorted((r for r in weights if r[0] == number), key=lambda r: (r[2] in COMMON, r[2] not in COMMON and -round(r[3], 9), -len(r[2]))):
             if left < threshold ** 2 - 1e-9:
                 break
             chosen.add(term)
@@ -102,17 +107,22 @@ def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def compare(pieces: DataFrame, weights: list[tuple], threshold: float) -> DataFrame:
     """Matches of pieces (``path``, ``id`` and their ``terms``) with templates: path, ``licence`` and ``cosine``.
 
-    Terms that no template has weigh as much as the rarest that one has.
+    Terms that no template has weigh as much as the rarest that one has. Pieces are dealt to
+    tasks whole, so that counting their terms and adding up products needs no other shuffle.
     """
-    table = _table(pieces.sparkSession, weights, WEIGHTS)
-    idf = F.broadcast(table.select("term", "idf").distinct())
-    terms = pieces.select("path", "id", F.explode("terms").alias("term")).groupBy("path", "id", "term").agg(F.count("*").alias("n"))
-    terms = terms.join(idf, "term", "left").withColumn("w", F.col("n") * F.coalesce("idf", F.lit(max(w[4] for w in weights))))
-    norms = terms.groupBy("path", "id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    dots = terms.join(table.select("template", "licence", "term", "weight"), "term").groupBy("path", "id", "template", "licence").agg(
-        F.sum(F.col("w") * F.col("weight")).alias("dot"))
-    return (dots.join(norms, ["path", "id"]).withColumn("cosine", F.col("dot") / F.col("norm")).filter(F.col("cosine") >= threshold)
-            .select("path", "licence", "cosine"))
+    licences = dict(sorted({(w[0], w[1]) for w in weights}))
+    shares: dict[str, dict[int, float]] = {}
+    for number, _, term, weight, _ in weights:
+        shares.setdefault(term, {})[number] = weight
+    idf = {w[2]: w[4] for w in weights}
+    table = _table(pieces.sparkSession, [(t, idf[t], [own.get(n, 0.0) for n in licences]) for t, own in sorted(shares.items())], WEIGHTS)
+    terms = (pieces.select("path", "id", "terms").repartition("path", "id").select("path", "id", F.explode("terms").alias("term"))
+             .groupBy("path", "id", "term").agg(F.count("*").alias("n")).join(table, "term", "left")
+             .withColumn("w", F.col("n") * F.coalesce("idf", F.lit(max(idf.values())))))
+    dots = [F.struct(F.lit(name).alias("licence"), (F.sum(F.col("w") * F.col("weights")[at]) / F.sqrt(F.sum(F.col("w") * F.col("w")))).alias("cosine"))
+            for at, name in enumerate(licences.values())]
+    found = terms.groupBy("path", "id").agg(F.array(*dots).alias("found"))
+    return found.select("path", F.inline(F.filter("found", lambda m: m.cosine >= threshold)))
 
 
 def _terms(text: str) -> Column:
@@ -143,24 +153,28 @@ def word_runs(files: DataFrame, weights: list[tuple], templates, threshold: floa
 def detect_notices(files: DataFrame, path: str = "path", text: str = "text", threshold: float = 0.8, templates=TEMPLATES) -> DataFrame:
     """The best match of each file with a licence: path, ``licence`` and ``cosine``.
 
-    Full licence texts go before short notices, which several licences can share. Ties go to
-    the first licence by name. Null and empty texts match nothing.
+    Full licence texts go before machine-readable tags, and these before short notices, which
+    several licences can share. Ties go to the first licence by name. Null and empty texts match
+    nothing; texts of any length are read whole.
     """
     weights, full = template_weights(templates), template_weights(full_texts())
     some = "|".join(re.escape(t) for t in deciding_terms(weights, threshold))
     some = f"(^|[^a-z0-9])({some})($|[^a-z0-9])"
     files = files.select(F.col(path).alias("path"), F.col(text).alias("text"))
-    lines = files.select("path", F.explode(F.filter(F.split("text", "\n"), lambda s: F.lower(s).rlike(some))).alias("line"))
+    likely = files.filter(F.lower("text").rlike(some))
+    lines = likely.select("path", F.explode(F.filter(F.split("text", "\n"), lambda s: F.lower(s).rlike(some))).alias("line"))
     own = [[w for w in weights if w[0] == number] for number in range(len(templates))]
     enough = lambda terms: reduce(or_, (F.size(F.array_intersect(terms, F.array(*(F.lit(w[2]) for w in rows)))) >= least_terms(rows, threshold) for rows in own))
     # Filtered within an array, as a filter on the column would take each line apart once for every template.
     lines = lines.select("path", F.xxhash64("line").alias("id"), F.explode(F.filter(F.array(_terms("line")), enough)).alias("terms"))
-    runs = word_runs(files.filter(F.lower("text").rlike(some)), weights, templates, threshold)
+    runs = word_runs(likely, weights, templates, threshold)
+    tags = template_weights(TAGS)
+    tagged = word_runs(files.filter(F.lower("text").contains("spdx")), tags, TAGS, threshold)
     blocks = files.select("path", F.when(F.col("path").rlike(LICENCE_FILE), F.col("text")).otherwise(F.regexp_extract("text", HEADER, 0)).alias("text"))
     blocks = blocks.filter(F.col("text").rlike("(?i)licen[sc]e|permission|permitted")).select("path", F.xxhash64("text").alias("id"), _terms("text").alias("terms"))
-    found = (compare(blocks, full, threshold).withColumn("short", F.lit(False))
-             .unionByName(compare(lines.unionByName(runs), weights, threshold).withColumn("short", F.lit(True))))
-    best = F.min_by(F.struct("licence", "cosine"), F.struct("short", -F.round("cosine", 9), "licence"))
+    kinds = (compare(blocks, full, threshold), compare(tagged, tags, threshold), compare(lines.unionByName(runs), weights, threshold))
+    found = reduce(DataFrame.unionByName, (matches.withColumn("kind", F.lit(rank)) for rank, matches in enumerate(kinds)))
+    best = F.min_by(F.struct("licence", "cosine"), F.struct("kind", -F.round("cosine", 9), "licence"))
     return found.groupBy("path").agg(best.alias("best")).select(F.col("path").alias(path), "best.licence", "best.cosine")
 
 
@@ -168,13 +182,14 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", thre
     """The licence of every file: path, ``licence``, ``cosine`` and ``inherited_from``.
 
     A file without a notice takes the licence of the nearest directory above it that has a
-    licence file with one. Files without either, and null paths, get nulls. Repeated paths
-    count as one file and give one row each.
+    licence file with one; of several licences there it takes all, joined by commas in order
+    of name. Files without either, and null paths, get nulls. Repeated paths count as one file
+    and give one row each; an empty table gives no rows. Other columns are not read.
     """
     own = detect_notices(files, path, text, threshold, templates).withColumnsRenamed({path: "__path"})
     folder = lambda p: F.regexp_replace(p, "/?[^/]*$", "")
     granted = (own.filter(F.col("__path").rlike(LICENCE_FILE)).groupBy(folder(F.col("__path")).alias("folder"))
-               .agg(F.min("licence").alias("granted")))
+               .agg(F.array_join(F.array_sort(F.collect_set("licence")), ", ").alias("granted")))
     folders = files.select(folder(F.col(path)).alias("start")).distinct().filter("start is not null")
     parts = F.split("start", "/")
     above = folders.select("start", F.explode(F.concat(F.array(F.lit("")), F.transform(

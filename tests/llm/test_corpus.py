@@ -234,3 +234,33 @@ def test_licences_are_found_in_whole_files_and_wrapped_notices(spark):
              ("d.c", "/*\n" + texts["BSD-2-Clause"] + "*/\nint x;", "BSD-2-Clause"), ("GPL-2.0/e.c", "int x;", "GPL-2.0"), ("f.py", "# A comment on a license\nx = 1", None)]
     found = licenses.file_licences(spark.createDataFrame(rows, "path string, text string, expected string"))
     assert {r.path: r.licence for r in found.collect()} == {path: name for path, _, name in rows}
+
+
+def test_licence_tags_late_notices_and_folders_with_several_licences(spark):
+    """All files are made up for the test."""
+    notice = ("# Permission to use, copy, modify, and/or distribute this software for any purpose with or without\n"
+              "# fee is hereby granted, provided that the above copyright notice appears in all copies.\n")
+    rows = [(f"{name}.py", f"# SPDX-License-Identifier: {name}\nx = 1", name) for name in licenses.TAGGED]
+    rows += [("later.c", "// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), ("unknown.c", "// SPDX-License-Identifier: Some-Other", None),
+             ("late.py", "# A line of a long comment.\n" * 50_000 + notice + "x = 1", "ISC"), ("two/LICENSE-MIT", "MIT License", "MIT"),
+             ("two/LICENSE-APACHE", "Licensed under the Apache License, Version 2.0.", "Apache-2.0"), ("two/a/b.rs", "fn main() {}", "Apache-2.0, MIT"),
+             ("long.txt", "the version of the licensed code " * 40_000, None)]
+    files = spark.createDataFrame(rows, "path string, text string, licence string")
+    assert {r.path: r.licence for r in licenses.file_licences(files).collect()} == {path: name for path, _, name in rows}
+    assert licenses.file_licences(files.limit(0)).count() == 0
+
+
+def test_cosines_equal_a_direct_computation(spark):
+    chance, weights = random.Random(6), licenses.template_weights()
+    vocabulary = sorted({w[2] for w in weights}) + ["other", "words"]
+    rows = [(f"f{i}", i, [chance.choice(vocabulary) for _ in range(chance.randint(1, 12))]) for i in range(200)]
+    found = Counter((r.path, r.licence, round(r.cosine, 6)) for r in licenses.compare(
+        spark.createDataFrame(rows, "path string, id long, terms array<string>"), weights, 0.3).collect())
+    idf, expected = {w[2]: w[4] for w in weights}, Counter()
+    for path, _, terms in rows:
+        vector = {t: n * idf.get(t, max(idf.values())) for t, n in Counter(terms).items()}
+        for number, (licence, _) in enumerate(licenses.TEMPLATES):
+            cosine = sum(vector.get(w[2], 0) * w[3] for w in weights if w[0] == number) / sum(v * v for v in vector.values()) ** 0.5
+            if cosine >= 0.3:
+                expected[path, licence, round(cosine, 6)] += 1
+    assert found == expected
