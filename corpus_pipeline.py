@@ -37,8 +37,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces credentials in the texts and corrects their lengths."""
-    found = secrets.find_secrets(docs, secrets.train(secrets.example_findings(spark)), path="source")
-    clean = secrets.redact(docs, found)
+    clean = secrets.redact(docs, jobs.credentials(docs))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -99,8 +99,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every long mixed string in the documents, and whether it is a credential."""
-    return secrets.find_secrets(documents(spark, folder), secrets.train(secrets.example_findings(spark)), path="source")
+    """Every value in the documents that may be a credential, and whether it is one."""
+    return credentials(documents(spark, folder))
+
+
+def credentials(docs: DataFrame) -> DataFrame:
+    """Possible credentials of the given documents, judged with a dictionary of their own common words."""
+    words = secrets.common_words(docs)
+    return secrets.find_secrets(docs, secrets.train(secrets.example_findings(docs.sparkSession), words=words), path="source", words=words)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

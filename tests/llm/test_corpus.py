@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flightlens.llm import (
     fingerprints,
@@ -264,3 +265,31 @@ def test_cosines_equal_a_direct_computation(spark):
             if cosine >= 0.3:
                 expected[path, licence, round(cosine, 6)] += 1
     assert found == expected
+
+
+def test_credentials_of_all_forms_are_redacted_whole(spark):
+    """All credentials are made up for the test."""
+    hidden = [('password = "S3cr3t!pass"', "S3cr3t!pass"), ("postgres://admin:hunter.Two@db.local/main", "hunter.Two"), ("password: 'qwzxkvjhpl'", "qwzxkvjhpl"),
+              ('api_token = "ab12.cd34$ef56gh78.ij90"', "ab12.cd34$ef56gh78.ij90"), ("SECRET_KEY=9f8e7d6c5b4a39281706f5e4d3c2b1a098765432", "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432")]
+    plain = ["password: required", "token = os.environ['TOKEN']", "The secret: people change their password here.", "", None]
+    rows = [(i, f"é {text} and more, password", "k") for i, (text, _) in enumerate(hidden)] + [(100 + i, text, "k") for i, text in enumerate(plain)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string").withColumn("__key", F.lit(1)).withColumn("places", F.lit(2))
+    found = secrets.find_secrets(docs, secrets.train(secrets.example_findings(spark)))
+    clean = secrets.redact(docs, found)
+    assert clean.columns == docs.columns
+    expected = {i: f"é {text.replace(value, '[SECRET]')} and more, password" for i, (text, value) in enumerate(hidden)}
+    assert {r.doc_id: r.text for r in clean.collect()} == expected | {100 + i: text for i, text in enumerate(plain)}
+    assert secrets.find_secrets(docs.limit(0), secrets.train(secrets.example_findings(spark, 200))).count() == 0
+
+
+def test_dictionary_holds_words_of_many_documents(spark):
+    docs = spark.createDataFrame([(f"Harbour number{i} xyzzy{'abc'[i % 3]} lantern",) for i in range(6)] + [(None,)], "text string")
+    assert secrets.common_words(docs) - set(secrets.DICTIONARY) == {"harbour", "lantern"}
+
+
+def test_candidates_lie_apart_and_in_order():
+    chance, parts = random.Random(9), ["token=", '"', "abc123def456ghi", "://u:", "@", " ", "pw.", "password: ", "'", "\n", "é"]
+    for _ in range(3000):
+        text = "".join(chance.choice(parts) for _ in range(chance.randint(0, 14)))
+        places = [0] + [x for span in secrets.spans(text) for x in span]
+        assert places == sorted(places) and all(a < b for a, b in zip(places[1::2], places[2::2]))
