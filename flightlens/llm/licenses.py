@@ -19,6 +19,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.session import stage_table
+
 #: Notices that licences ask to be put in files, and common short forms.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -186,7 +188,8 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", thre
     of name. Files without either, and null paths, get nulls. Repeated paths count as one file
     and give one row each; an empty table gives no rows. Other columns are not read.
     """
-    own = detect_notices(files, path, text, threshold, templates).withColumnsRenamed({path: "__path"})
+    # Read twice below: by the files themselves and by the folders of licence files.
+    own = stage_table(detect_notices(files, path, text, threshold, templates).withColumnsRenamed({path: "__path"}), "notices")
     folder = lambda p: F.regexp_replace(p, "/?[^/]*$", "")
     granted = (own.filter(F.col("__path").rlike(LICENCE_FILE)).groupBy(folder(F.col("__path")).alias("folder"))
                .agg(F.array_join(F.array_sort(F.collect_set("licence")), ", ").alias("granted")))

@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-PIECE = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|[^<]+|<", re.S)
+PIECE = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]{0,99})|<[!?][^>]*(?:>|$)|[^<]+|<", re.S)
+#: What can end a tag, or begin a value in which its end cannot stand.
+TAG_SIGN = re.compile("[>\"']")
 #: Elements without content, elements whose content is no markup, and elements never shown.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template".split())
@@ -64,19 +66,53 @@ def shown(attributes: str) -> bool:
     return style.get("display") != "none" and style.get("visibility") not in ("hidden", "collapse")
 
 
+class TagEnds:
+    """Finds where tags end. Each stretch of a page is searched once, however many tags are left open."""
+
+    def __init__(self, page: str):
+        self.page, self.sign, self.open = page, -1, set()
+
+    def find(self, at: int) -> int:
+        """The place of the ``>`` that ends the tag whose name ends at ``at``, or -1."""
+        passed = []
+        while True:
+            if self.sign < at or passed:
+                match = TAG_SIGN.search(self.page, at)
+                place = match.start() if match else len(self.page)
+                if not passed:
+                    self.sign = place
+            else:
+                place = self.sign
+            if self.page[place:place + 1] == ">":
+                return place
+            passed.append(place)
+            close = -1 if place in self.open or place == len(self.page) else self.page.find(self.page[place], place + 1)
+            if close < 0:
+                self.open.update(passed)
+                return -1
+            at = close + 1
+
+
 def parse(page: str) -> Node:
     """The tree of a page."""
-    root = Node("#")
+    root, ends = Node("#"), TagEnds(page)
     path, at = [root], 0
     while at < len(page):
         match = PIECE.match(page, at)
         at = match.end()
-        name = (match[2] or "").lower()
+        name, text = (match[2] or "").lower(), match[0]
+        if name:
+            end = ends.find(at)
+            if end < 0:
+                # A tag without an end is text.
+                name, text, at = "", "<", match.start() + 1
+            else:
+                attributes, at = page[at:end], end + 1
         if not name:
-            if not match[0].startswith(("<!", "<?")):
-                if path[-1].name == "head" and match[0].strip():
+            if not text.startswith(("<!", "<?")):
+                if path[-1].name == "head" and text.strip():
                     path.pop()
-                path[-1].children.append(html.unescape(match[0]))
+                path[-1].children.append(html.unescape(text))
             continue
         if match[1]:
             # An end tag within a cell does not close what is around the table.
@@ -108,11 +144,12 @@ def parse(page: str) -> Node:
                 del path[i:]
                 if name in ("li", "p") or name not in CLOSES:
                     break
-        node = Node(name, name not in HIDDEN and shown(match[3]))
+        node = Node(name, name not in HIDDEN and shown(attributes))
         path[-1].children.append(node)
         if name in RAW:
             end = re.compile(f"</{name}\\s*>", re.I).search(page, at)
-            node.children.append(page[at:end.start() if end else len(page)])
+            content = page[at:end.start() if end else len(page)]
+            node.children.append(html.unescape(content) if name == "textarea" else content)
             at = end.end() if end else len(page)
         elif name not in VOID:
             path.append(node)
@@ -141,6 +178,15 @@ def _table(node: Node) -> list[str]:
     return [render(loose), PARAGRAPH, render(captions), BLOCK, "\n".join(lines)]
 
 
+def _first_block(item: Node) -> Node:
+    """Where a list item's text begins: in the item, or in a block such as a paragraph that it begins with."""
+    while True:
+        first = next((c for c in item.children if isinstance(c, Node) or c.strip()), None)
+        if not isinstance(first, Node) or not first.seen or first.name not in BLOCKS - {"ul", "ol", "dl", "table", "hr"}:
+            return item
+        item = first
+
+
 def render(root: Node) -> str:
     """The visible text below a node."""
     out: list[str] = []
@@ -164,7 +210,7 @@ def render(root: Node) -> str:
                 for child, flag in children:
                     if isinstance(child, Node) and child.name == "li" and child.seen:
                         number += 1
-                        child.children.insert(0, f"{number}. " if item.name == "ol" else "- ")
+                        _first_block(child).children.insert(0, f"{number}. " if item.name == "ol" else "- ")
                     marked.append((child, flag))
                 children = marked
             waiting += [(edge, True), *reversed(children), (edge, True)]
@@ -172,7 +218,11 @@ def render(root: Node) -> str:
 
 
 def page_text(pages: DataFrame, key: str = "page_id", page: str = "html") -> DataFrame:
-    """The key and visible ``text`` of every page; null and empty pages have empty text."""
+    """The key and visible ``text`` of every page; null and empty pages have empty text.
+
+    Pages of any length are read whole, and broken markup takes no longer than other text. Every
+    row gives one row, repeated or not; an empty table gives none.
+    """
     schema = StructType([pages.schema[key]]).add("text", "string")
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

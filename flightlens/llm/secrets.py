@@ -49,10 +49,13 @@ FEATURES = ("length", "digits", "signs", "entropy", "transitions", "coverage", "
 SCHEMA = "start int, end int, value string, " + ", ".join(f"{f} double" for f in FEATURES)
 
 
-def common_words(docs: DataFrame, text: str = "text", size: int = 20_000, least: int = 5) -> frozenset[str]:
-    """A dictionary: the ``size`` words of four to fifteen letters that most documents have, each in ``least`` or more."""
+def common_words(docs: DataFrame, text: str = "text", size: int = 20_000, least: int = 5, share: float = 1e-4) -> frozenset[str]:
+    """A dictionary: the ``size`` words of four to fifteen letters that most documents have.
+
+    Each is in ``least`` documents and in this ``share`` of them or more, so that few others are sorted.
+    """
     found = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\b([a-z]{4,15})\b")))).alias("word"))
-    ranked = found.groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(size)
+    ranked = found.groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= max(least, share * docs.count())).orderBy(F.desc("n"), "word").limit(size)
     return frozenset(DICTIONARY) | {row.word for row in ranked.collect()}
 
 

@@ -293,3 +293,22 @@ def test_candidates_lie_apart_and_in_order():
         text = "".join(chance.choice(parts) for _ in range(chance.randint(0, 14)))
         places = [0] + [x for span in secrets.spans(text) for x in span]
         assert places == sorted(places) and all(a < b for a, b in zip(places[1::2], places[2::2]))
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<ul><li><p>one</p><li> <div><p>two</div></ul>", "- one\n\n- two"), ("<textarea>a &amp; b</textarea>", "a & b"),
+    ("a <b 'x>y</b> z", "a <b 'x>y z"), ("<p title='a>b'>x", "x"), ("1 <a href=\"x", '1 <a href="x')])
+def test_pages_with_blocks_in_lists_and_broken_tags(page, text):
+    assert rendering.render(rendering.parse(page)) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a", "<a x='", '<a "\' ', "<!", "</a "])
+def test_unclosed_tags_take_time_in_proportion(piece):
+    """Were each tag searched to the page's end, these pages would take hours."""
+    assert isinstance(rendering.render(rendering.parse(piece * 200_000)), str)
+
+
+def test_empty_and_null_pages_have_empty_text(spark):
+    pages = spark.createDataFrame([(1, None, "t"), (2, "", "t"), (2, "", "t"), (3, "<p>x", "t")], "page_id long, html string, text string")
+    assert sorted(map(tuple, rendering.page_text(pages).collect())) == [(1, ""), (2, ""), (2, ""), (3, "x")]
+    assert rendering.page_text(pages.limit(0)).count() == 0
