@@ -133,6 +133,31 @@ def test_similar_documents_equal_all_pairs(spark, odd):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_common_phrases_join_no_candidate_groups(spark):
+    # Made-up sets: each has 30 of 60 common elements and 30 of its own; two are near copies.
+    chance = random.Random(6)
+    common = [chance.randrange(2**64) for _ in range(60)]
+    sets = [chance.sample(common, 30) + [chance.randrange(2**64) for _ in range(30)] for _ in range(50)]
+    sets.append(sets[7][1:] + [chance.randrange(2**64)])
+    rows = [(i, len(s), bytearray(np.sort(np.array(s, np.uint64)).tobytes())) for i, s in enumerate(sets)]
+    groups = jaccard_join.candidate_groups(spark.createDataFrame(rows, "node long, size long, elements binary"))
+    assert sorted(map(tuple, groups.collect())) == [(7, 60, 7), (50, 60, 7)]
+
+
+def test_large_candidate_groups_are_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ELEMENTS", 100)
+    monkeypatch.setattr(jaccard_join, "LEADERS", 2)
+    chance, rows = random.Random(8), []
+    words = [f"w{k}" for k in range(40)]
+    for _ in range(30):
+        if chance.random() < 0.2:
+            words = words[:20] + [f"v{chance.randrange(10**6)}" for _ in range(20)]
+        words[chance.randrange(40)] = f"x{chance.randrange(10**6)}"
+        rows.append((len(rows), " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, jaccard_join.similar_documents(docs).collect())) == linked(rows)
+
+
 def test_toxicity_ranks_held_out_texts(spark):
     chance = random.Random(4)
     rows = [(i, " ".join(chance.choice(["blue", "green", "stone", "river"]) for _ in range(30)) + " you vile fool" * (i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
