@@ -31,6 +31,8 @@ from flightlens.session import stage_table
 BLOCK_ELEMENTS = 2_000_000
 #: Documents of a large group that one round compares with all its blocks.
 LEADERS = 1000
+#: Candidates of one document that are looked up singly in the long lists, before these are merged.
+PROBED = 4
 #: Values that one task of the candidate search compares.
 VALUES_PER_SHARD = 2_000_000
 
@@ -267,8 +269,10 @@ def link_sets(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         candidates, times = np.unique(merged, return_counts=True)
         enough = times >= least - long
         candidates, times = candidates[enough], times[enough]
-        while len(candidates):
-            # The best candidate first: once it is linked, the others of its component need no look.
+        # The best candidate first: once it is linked, the others of its component need no look.
+        for _ in range(PROBED):
+            if not len(candidates):
+                break
             i = int(np.argmax(times))
             c = candidates[i]
             key = long_lists * n + c
@@ -279,6 +283,13 @@ def link_sets(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
             else:
                 left = np.arange(len(candidates)) != i
             candidates, times = candidates[left], times[left]
+        if len(candidates):
+            # Where many remain, merging the long lists too counts for all of them at once.
+            count = lengths[len(short):]
+            merged = lists[np.arange(count.sum()) + np.repeat(begins[long_lists] - np.cumsum(count) + count, count)]
+            total = times + np.bincount(merged, minlength=n)[candidates]
+            linked = candidates[7 * total >= 3 * (sizes[q] + sizes[candidates])]
+            labels[np.isin(labels, labels[linked])] = labels[q]
     return labels
 
 

@@ -144,6 +144,20 @@ def test_common_phrases_join_no_candidate_groups(spark):
     assert sorted(map(tuple, groups.collect())) == [(7, 60, 7), (50, 60, 7)]
 
 
+def test_many_candidates_of_one_set_are_counted_exactly():
+    # Made-up variants of one set, many of them just above or below the limit.
+    chance = random.Random(9)
+    base = list(range(60))
+    sets = sorted(({*chance.sample(base, 60 - k), *(chance.randrange(1000, 1400) for _ in range(k))} for k in [4, 7, 9, 10, 11] * 12), key=len)
+    labels = jaccard_join.link_sets([np.sort(np.array(list(s), np.uint64)) for s in sets], np.arange(len(sets)))
+    wanted = list(range(len(sets)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if 4 * len(x & y) >= 3 * len(x | y):
+                wanted = [wanted[j] if w == wanted[i] else w for w in wanted]
+    assert len(set(zip(labels.tolist(), wanted))) == len(set(wanted)) == len(set(labels.tolist()))
+
+
 def test_large_candidate_groups_are_searched_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_ELEMENTS", 100)
     monkeypatch.setattr(jaccard_join, "LEADERS", 2)
