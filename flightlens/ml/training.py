@@ -28,6 +28,7 @@ from flightlens.ml.encoding import (
     fit_ordered_target_model,
     ordered_target_statistics,
 )
+from flightlens.ml.ensembles import fit_boosted
 
 SEED = 42
 CODE_COLUMNS = ["ORIGIN", "DEST", "OP_CARRIER"]
@@ -56,25 +57,21 @@ def duration_estimator(kind: str, max_iter: int | None = None):
         return RandomForestRegressor(numTrees=100, maxDepth=10, featureSubsetStrategy="all",
                                      seed=SEED, **common)
     if kind == "boosted":
-        return GBTRegressor(maxIter=max_iter or 200, stepSize=0.05, maxDepth=6, seed=SEED,
-                            checkpointInterval=10, **common)
+        return GBTRegressor(maxIter=max_iter or 200, stepSize=0.05, maxDepth=6, seed=SEED, **common)
     raise ValueError(f"unknown regressor {kind!r}")
 
 
-def duration_pipeline(kind: str, max_iter: int | None = None) -> Pipeline:
-    """Cyclical time, target encoding, assembler and the regressor of ``kind``."""
-    return Pipeline(stages=[
+def fit_duration_model(train: DataFrame, kind: str, max_iter: int | None = None) -> PipelineModel:
+    """Fit cyclical time, target encoding, assembler and the regressor of ``kind`` on training rows."""
+    encoders = Pipeline(stages=[
         CyclicalTimeEncoder(inputCol="CRS_DEP_TIME_MINUTES", prefix="dep_time"),
         TargetEncoder(inputCols=CODE_COLUMNS, outputCols=[f"{c}_TE" for c in CODE_COLUMNS],
                       labelCol=DURATION_LABEL),
         VectorAssembler(inputCols=DURATION_FEATURES, outputCol="features", handleInvalid="keep"),
-        duration_estimator(kind, max_iter),
-    ])
-
-
-def fit_duration_model(train: DataFrame, kind: str, max_iter: int | None = None) -> PipelineModel:
-    """Fit the regression pipeline of ``kind`` on training rows."""
-    return duration_pipeline(kind, max_iter).fit(train)
+    ]).fit(train)
+    estimator, encoded = duration_estimator(kind, max_iter), encoders.transform(train)
+    model = fit_boosted(estimator, encoded, DURATION_FEATURES) if kind == "boosted" else estimator.fit(encoded)
+    return PipelineModel(stages=[*encoders.stages, model])
 
 
 def late_label(df: DataFrame) -> DataFrame:
