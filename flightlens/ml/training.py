@@ -119,8 +119,7 @@ def fit_late_target_boosted(train: DataFrame, max_iter: int = 100) -> PipelineMo
     encoded = ordered_target_statistics(train, LATE_CODES, "label", seed=SEED)
     features = [f"{c}_TS" for c in LATE_CODES] + LATE_INPUTS[3:]
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(maxIter=max_iter, stepSize=0.1, maxDepth=5, seed=SEED,
-                        checkpointInterval=10).fit(assembler.transform(encoded))
+    gbt = fit_boosted(GBTClassifier(maxIter=max_iter, stepSize=0.1, maxDepth=5, seed=SEED), encoded, features)
     scorer = fit_ordered_target_model(train, LATE_CODES, "label")
     return PipelineModel(stages=[scorer, assembler, gbt])
 
