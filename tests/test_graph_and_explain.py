@@ -124,6 +124,21 @@ def test_shapley_values_match_subset_enumeration(spark):
         assert paths.base_value + got.sum() == pytest.approx(prediction, rel=1e-9)
 
 
+def test_pattern_table_gives_the_values_of_single_rows():
+    # Made-up tree with a number (0) split twice, a set of categories (1) and an unused feature (2).
+    def node(i, count, value=0.0, children=(-1, -1), split=None):
+        return {"id": i, "rawCount": count, "prediction": value, "leftChild": children[0], "rightChild": children[1], "split": split}
+    number = [{"featureIndex": 0, "leftCategoriesOrThreshold": [t], "numCategories": -1} for t in (2.0, 1.0)]
+    codes = {"featureIndex": 1, "leftCategoriesOrThreshold": [0.0, 3.0], "numCategories": 5}
+    nodes = [node(0, 10, children=(1, 2), split=number[0]), node(1, 6, children=(3, 4), split=codes), node(2, 4, 8.0),
+             node(3, 4, children=(5, 6), split=number[1]), node(4, 2, -3.0), node(5, 1, 5.0), node(6, 3, 1.0)]
+    paths = explain.leaf_paths([{n["id"]: n for n in nodes}], [0.5], 3)
+    x = np.array([[a, b, 7.0] for a in (0.0, 1.0, 1.5, 2.0, 2.5, np.nan) for b in (0.0, 1.0, 3.0, 4.0, np.nan)])
+    got = explain.PatternTable(paths).shapley_values(x, row_block=7, leaf_block=3)
+    np.testing.assert_allclose(got, explain.shapley_values(paths, x), atol=1e-12)
+    assert np.abs(got[:, :2]).max() > 0.1 and not got[:, 2].any()
+
+
 def test_explain_rows_runs_distributed_and_adds_up(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(200, 3))
