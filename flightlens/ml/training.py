@@ -28,7 +28,7 @@ from flightlens.ml.encoding import (
     fit_ordered_target_model,
     ordered_target_statistics,
 )
-from flightlens.ml.ensembles import fit_boosted
+from flightlens.ml.ensembles import fit_boosted, fit_forest
 
 SEED = 42
 CODE_COLUMNS = ["ORIGIN", "DEST", "OP_CARRIER"]
@@ -70,7 +70,8 @@ def fit_duration_model(train: DataFrame, kind: str, max_iter: int | None = None)
         VectorAssembler(inputCols=DURATION_FEATURES, outputCol="features", handleInvalid="keep"),
     ]).fit(train)
     estimator, encoded = duration_estimator(kind, max_iter), encoders.transform(train)
-    model = fit_boosted(estimator, encoded, DURATION_FEATURES) if kind == "boosted" else estimator.fit(encoded)
+    fit = {"boosted": fit_boosted, "forest": fit_forest}.get(kind)
+    model = fit(estimator, encoded, DURATION_FEATURES) if fit else estimator.fit(encoded)
     return PipelineModel(stages=[*encoders.stages, model])
 
 
