@@ -130,8 +130,8 @@ def fit_late_forest(train: DataFrame, codes: OrdinalEncoderModel) -> PipelineMod
     train = late_label(train).where(_complete(["CRS_DEP_TIME"]))
     features = [f"{c}_CODE" for c in LATE_CODES] + LATE_INPUTS[3:]
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(numTrees=100, maxDepth=5, featureSubsetStrategy="sqrt",
-                                    seed=SEED).fit(assembler.transform(codes.transform(train)))
+    forest = fit_forest(RandomForestClassifier(numTrees=100, maxDepth=5, featureSubsetStrategy="sqrt", seed=SEED),
+                        codes.transform(train), features)
     return PipelineModel(stages=[codes, assembler, forest])
 
 
